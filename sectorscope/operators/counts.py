@@ -103,18 +103,19 @@ def event_mix(relevant: DataFrame) -> DataFrame:
     return relevant.groupBy("sector_id", "tipo").agg(F.count(F.lit(1)).alias("n"))
 
 
-def latest_feed(relevant: DataFrame, k: int = 8) -> DataFrame:
+def latest_feed(relevant: DataFrame, k: int = 8, arrival: Sequence[str] = ("article_id",)) -> DataFrame:
     """Each sector's ``k`` newest relevant articles, earliest arrival first within a day.
 
-    Filtering on ``row_number`` lets Spark insert a per-partition group limit before the
-    shuffle, so a busy sector sends at most ``k`` rows per task.
+    ``arrival`` names the columns that give arrival order. Filtering on ``row_number`` lets
+    Spark insert a per-partition group limit before the shuffle, so a busy sector sends at most
+    ``k`` rows per task instead of being sorted whole.
     """
-    w = Window.partitionBy("sector_id").orderBy(F.col("day").desc(), F.col("article_id").asc())
+    w = Window.partitionBy("sector_id").orderBy(F.col("day").desc(), *[F.col(c).asc() for c in arrival])
     return (
         relevant.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select(
-            "sector_id", F.col("rank").cast("int").alias("rank"), "article_id",
+            "sector_id", F.col("rank").cast("int").alias("rank"), *arrival,
             F.date_format("day", "dd/MM").alias("date_txt"), "source", "title", "tipo", "empresas", "valor",
         )
     )
