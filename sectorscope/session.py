@@ -13,6 +13,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         SparkSession.builder.master(master)
         .appName("sectorscope")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
