@@ -7,6 +7,7 @@ attempt instead of recomputing it, and nothing written by an earlier run is ever
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,25 +19,41 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def committed_attempt(spark: SparkSession, table: str) -> str | None:
+def _committed(spark: SparkSession, table: str) -> list[tuple[str, str]]:
+    """Committed attempts of a table as (name, path), oldest first (names sort by write time)."""
     fs, p = _fs(spark, table)
     if not fs.exists(p):
-        return None
-    done = sorted(
-        s.getPath().toString()
-        for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith("attempt-")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(
+        (st.getPath().getName(), st.getPath().toString())
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("attempt-") and fs.exists(hpath(st.getPath(), "_SUCCESS"))
     )
-    return done[0] if done else None
 
 
-def commit_table(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet under ``table`` unless a committed attempt exists; return its path."""
+def committed_attempt(spark: SparkSession, table: str) -> str | None:
+    """The newest committed attempt of ``table`` (its current version), or None."""
+    done = _committed(spark, table)
+    return done[-1][1] if done else None
+
+
+def _attempt_name() -> str:
+    return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_table(
+    spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, replace: bool = False
+) -> str:
+    """Write ``df`` as Parquet under ``table`` and return the committed path.
+
+    By default an existing committed attempt is reused (a restarted run skips finished work);
+    with ``replace`` a new version is written and becomes the current one.
+    """
     existing = committed_attempt(spark, table)
-    if existing:
+    if existing and not replace:
         return existing
-    path = f"{table.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    path = f"{table.rstrip('/')}/{_attempt_name()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -51,7 +68,21 @@ def read_committed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def commit_and_read(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def commit_and_read(
+    spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, replace: bool = False
+) -> DataFrame:
     """Commit ``df`` and return it read back: downstream steps start from the written table, which
     cuts the lineage and survives the loss of executors."""
-    return spark.read.parquet(commit_table(spark, df, table, partition_by))
+    return spark.read.parquet(commit_table(spark, df, table, partition_by, replace))
+
+
+def upsert(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Merge ``updates`` over the current version of ``table`` by ``keys`` and publish the result as
+    the new version: rows with an updated key are replaced, others kept. Re-applying the same
+    updates yields the same content."""
+    current = committed_attempt(spark, table)
+    merged = updates
+    if current is not None:
+        old = spark.read.parquet(current).select(*updates.columns)
+        merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    return commit_and_read(spark, merged, table, replace=True)
