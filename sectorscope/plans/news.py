@@ -99,17 +99,6 @@ def news_block(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame
     return C.news_block(labelled_relevant(spark, root, as_of), _sectors(spark, root), as_of)
 
 
-def momentum_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, weeks: int = 12) -> DataFrame:
-    """News momentum recomputed at each of the last ``weeks`` weekly run dates.
-
-    Each run date re-dates unreadable ``seendate`` values to itself, so the deduplication is
-    keyed per run date; all run dates share one scan and one shuffle.
-    """
-    from sectorscope.operators.history import momentum_history as history
-
-    return history(_articles(spark, root), _sectors(spark, root), as_of, weeks)
-
-
 def label_parse(spark: SparkSession, root: str) -> DataFrame:
     """Whether each recorded reply is a usable JSON array, and its length."""
     return L.label_parse(read_table(spark, root, "classifier_replies"))
