@@ -121,16 +121,40 @@ def latest_feed(relevant: DataFrame, k: int = 8, arrival: Sequence[str] = ("arti
     )
 
 
-def news_block(relevant: DataFrame, sectors: DataFrame, as_of) -> DataFrame:
-    """The report's news block per configured sector, over relevant articles only."""
-    mom = news_momentum(relevant, sectors, as_of).withColumnRenamed("count30", "count")
-    serie = monthly_series(relevant, sectors, as_of).groupBy("sector_id").agg(
+def news_grain(relevant: DataFrame) -> DataFrame:
+    """Relevant articles counted per sector, day and event type: the one aggregate that momentum,
+    series and event mix are all sums of."""
+    return relevant.groupBy("sector_id", "day", "tipo").agg(F.count(F.lit(1)).alias("n"))
+
+
+def news_block(relevant: DataFrame, sectors: DataFrame, as_of, grain: DataFrame | None = None) -> DataFrame:
+    """The report's news block per configured sector, over relevant articles only.
+
+    ``grain`` (from :func:`news_grain`) may be given already materialised; every part of the
+    block is computed from it.
+    """
+    g = news_grain(relevant) if grain is None else grain
+    a = as_date(as_of)
+    sums = g.groupBy("sector_id").agg(
+        F.sum(F.when(_in_range(F.col("day"), a, 0, 30), F.col("n")).otherwise(0)).cast("long").alias("count30"),
+        F.sum(F.when(_in_range(F.col("day"), a, 30, 120), F.col("n")).otherwise(0)).cast("long").alias("prior"),
+    )
+    c30 = F.coalesce(F.col("count30"), F.lit(0)).cast("long")
+    prior = F.coalesce(F.col("prior"), F.lit(0)).cast("long")
+    mom = sectors.select("sector_id").join(sums, "sector_id", "left").select(
+        "sector_id", c30.alias("count"), *momentum_columns(c30, prior)
+    )
+    months = g.groupBy("sector_id", F.trunc("day", "month").alias("month")).agg(F.sum("n").alias("n"))
+    spine = series_spine(sectors, as_of).join(months, ["sector_id", "month"], "left").select(
+        "sector_id", "pos", month_abbrev(F.col("month")).alias("mes"), F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )
+    serie = spine.groupBy("sector_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("pos", "mes", "n"))),
             lambda s: F.struct(s["mes"].alias("mes"), s["n"].alias("n")),
         ).alias("serie")
     )
-    mix = event_mix(relevant).groupBy("sector_id").agg(
+    mix = g.groupBy("sector_id", "tipo").agg(F.sum("n").cast("long").alias("n")).groupBy("sector_id").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("tipo", "n")))).alias("eventos")
     )
     empty = F.create_map().cast("map<string,bigint>")

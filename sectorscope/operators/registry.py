@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.functions.dates import as_date, month_abbrev
+from sectorscope.functions.dates import MONTHS_PT, as_date, month_abbrev
 from sectorscope.functions.rounding import half_even_ratio
 from sectorscope.sources.registry import parse_capital
 from sectorscope.sources.tables import broadcast_bounded
@@ -67,19 +67,36 @@ def match_buckets(est: DataFrame, buckets: DataFrame) -> DataFrame:
     return joined.where(longest).drop("_p", "p", "longer")
 
 
-def industry_flows(matched: DataFrame, as_of) -> DataFrame:
-    """Per sector bucket: active, opened and closed establishments in the 12 months before as_of."""
+def registry_grain(matched: DataFrame, as_of) -> DataFrame:
+    """Matched establishment rows counted per sector, bucket and company root: active, opened and
+    closed (12 months before ``as_of``) branches.
+
+    Every registry figure (bucket flows, sector totals, branches per company for the size and
+    capital join) is a sum over this one aggregate, so a query that needs several of them scans
+    and shuffles the establishments once and Spark reuses that exchange for each branch.
+    """
     cutoff = F.add_months(F.lit(as_date(as_of)), -12)
     sit = F.col("situacao_cadastral")
-    flows = matched.groupBy("sector_id", "code", "label").agg(
+    return matched.groupBy("sector_id", "code", "label", "cnpj_basico").agg(
         F.count_if(sit == ACTIVE).alias("ativas"),
         F.count_if(F.col("data_inicio_atividade") >= cutoff).alias("aberturas"),
         F.count_if((sit == CLOSED) & (F.col("data_situacao_cadastral") >= cutoff)).alias("baixas"),
     )
+
+
+def flows_from_grain(grain: DataFrame) -> DataFrame:
+    flows = grain.groupBy("sector_id", "code", "label").agg(
+        *[F.sum(c).cast("long").alias(c) for c in ("ativas", "aberturas", "baixas")]
+    )
     w = Window.partitionBy("sector_id").orderBy(F.col("ativas").desc(), F.col("code").asc())
     return flows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def industry_flows(matched: DataFrame, as_of) -> DataFrame:
+    """Per sector bucket: active, opened and closed establishments in the 12 months before as_of."""
+    return flows_from_grain(registry_grain(matched, as_of))
+
+
 def sector_totals(flows: DataFrame, buckets: DataFrame) -> DataFrame:
     sums = flows.groupBy("sector_id").agg(
         F.sum("ativas").alias("ativas"), F.sum("aberturas").alias("aberturas12m"), F.sum("baixas").alias("baixas12m")
@@ -109,22 +126,22 @@ def establishment_company_join(est: DataFrame, companies: DataFrame) -> DataFram
     )
 
 
-def active_branches(matched: DataFrame) -> DataFrame:
-    """Active establishment rows per sector and company root.
+def active_branches(grain: DataFrame) -> DataFrame:
+    """Active establishment rows per sector and company root (from :func:`registry_grain`).
 
     Collapsing branches before the company join means a company with thousands of branches is
     one join row, so the join key is no longer skewed and far fewer rows are shuffled.
     """
     return (
-        matched.where(F.col("situacao_cadastral") == ACTIVE)
+        grain.where(F.col("ativas") > 0)
         .groupBy("sector_id", "cnpj_basico")
-        .agg(F.count(F.lit(1)).alias("branches"))
+        .agg(F.sum("ativas").alias("branches"))
     )
 
 
-def size_capital_sums(matched: DataFrame, companies: DataFrame) -> DataFrame:
+def size_capital_sums(grain: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and raw size code: branch count ``n``, capital sum and count of non-null capital."""
-    joined = active_branches(matched).join(company_terms(companies), "cnpj_basico")
+    joined = active_branches(grain).join(company_terms(companies), "cnpj_basico")
     b = F.col("branches")
     return joined.groupBy("sector_id", "porte").agg(
         F.sum(b).cast("long").alias("n"),
@@ -168,6 +185,11 @@ def size_distribution(sums: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
+def provenance_label(snapshot) -> str:
+    """Source label of a snapshot date (a scalar already known to the job)."""
+    return "RFB/CNPJ · " + (f"{MONTHS_PT[snapshot.month - 1]}/{snapshot.year}" if snapshot else "n.d.")
+
+
 def snapshot_provenance(est: DataFrame) -> DataFrame:
     snap = est.agg(F.max("data").alias("snapshot"))
     label = F.concat(month_abbrev(F.col("snapshot")), F.lit("/"), F.date_format("snapshot", "yyyy"))
@@ -177,10 +199,9 @@ def snapshot_provenance(est: DataFrame) -> DataFrame:
 
 
 def structure_block(
-    flows: DataFrame, totals: DataFrame, capital: DataFrame, shares: DataFrame, provenance: DataFrame
+    flows: DataFrame, totals: DataFrame, capital: DataFrame, shares: DataFrame, fonte: str
 ) -> DataFrame:
-    """The report's structure block per bucket sector; ``provenance`` is the one-row label table,
-    read as a scalar subquery."""
+    """The report's structure block per bucket sector, labelled with the snapshot source."""
     cnae = flows.groupBy("sector_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "code", "label", "ativas", "aberturas", "baixas"))),
@@ -200,15 +221,15 @@ def structure_block(
         .join(shares, "sector_id", "left")
         .join(cnae, "sector_id", "left")
         .select(
-            "sector_id", provenance.select("fonte").scalar().alias("fonte"), "ativas", "aberturas12m", "baixas12m", "capital_medio",
+            "sector_id", F.lit(fonte).alias("fonte"), "ativas", "aberturas12m", "baixas12m", "capital_medio",
             porte.alias("porte"), F.coalesce("cnae", empty).alias("cnae"),
         )
     )
 
 
-def orphan_establishments(matched: DataFrame, companies: DataFrame, totals: DataFrame) -> DataFrame:
+def orphan_establishments(grain: DataFrame, companies: DataFrame, totals: DataFrame) -> DataFrame:
     keys = companies.select("cnpj_basico").distinct()
-    matched_n = active_branches(matched).join(keys, "cnpj_basico", "left_semi").groupBy("sector_id").agg(
+    matched_n = active_branches(grain).join(keys, "cnpj_basico", "left_semi").groupBy("sector_id").agg(
         F.sum("branches").cast("long").alias("matched")
     )
     return (
@@ -236,6 +257,8 @@ def status_transitions(est: DataFrame, old, new) -> DataFrame:
 
 
 def company_reach(matched: DataFrame, buckets: DataFrame, rsd: float = 0.01) -> DataFrame:
+    # Reads the row-level matches on purpose: an exact per-company grain would already be the
+    # exact distinct count this estimate exists to avoid.
     """Approximate distinct companies behind active establishments (HyperLogLog++, mergeable)."""
     est = (
         matched.where(F.col("situacao_cadastral") == ACTIVE)
@@ -247,13 +270,13 @@ def company_reach(matched: DataFrame, buckets: DataFrame, rsd: float = 0.01) ->
     )
 
 
-def capital_quantiles(matched: DataFrame, companies: DataFrame, buckets: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def capital_quantiles(grain: DataFrame, companies: DataFrame, buckets: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50 and p90 of capital over active branches (one value per branch).
 
     Branches are joined as per-company counts and expanded back after the join, so the sketch
     sees every branch while the join itself stays unskewed.
     """
-    joined = active_branches(matched).join(company_terms(companies), "cnpj_basico").where(
+    joined = active_branches(grain).join(company_terms(companies), "cnpj_basico").where(
         F.col("capital").isNotNull()
     )
     values = joined.select("sector_id", F.explode(F.array_repeat(F.col("capital").cast("double"), F.col("branches").cast("int"))).alias("v"))

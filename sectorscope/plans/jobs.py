@@ -105,16 +105,11 @@ def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, o
     folder = out or run_folder(spark, "structure_refresh", run_key(root, as_of))
     report = require_report(RS.report_read(read_table(spark, root, "report_versions")))
 
-    m = G.matched(spark, root)
-    buckets = read_table(spark, root, "cnae_buckets")
-    flows = commit_and_read(spark, R.industry_flows(m, as_of), f"{folder}/bucket_flows")
-    sums = R.size_capital_sums(m, G.newest_companies(spark, root))
+    parts = G.structure_parts(spark, root, as_of)
+    flows = commit_and_read(spark, parts["flows"], f"{folder}/bucket_flows")
     block = commit_and_read(
         spark,
-        R.structure_block(
-            flows, R.sector_totals(flows, buckets), R.mean_capital(sums, buckets), R.size_distribution(sums, buckets),
-            R.snapshot_provenance(read_table(spark, root, "establishments")),
-        ),
+        R.structure_block(flows, parts["totals"], parts["capital"], parts["shares"], parts["fonte"]),
         f"{folder}/structure_block",
     )
     structure = P.structure_json(block)

@@ -12,6 +12,7 @@ from sectorscope.operators import articles as A
 from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
 from sectorscope.session import use_utc
+from sectorscope.sources.store import shared
 from sectorscope.sources.tables import broadcast_bounded, read_table
 
 
@@ -96,7 +97,8 @@ def latest_feed(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 8)
 
 def news_block(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Momentum, six-month series and event mix of relevant articles, per configured sector."""
-    return C.news_block(labelled_relevant(spark, root, as_of), _sectors(spark, root), as_of)
+    grain = shared(C.news_grain(labelled_relevant(spark, root, as_of)))
+    return C.news_block(None, _sectors(spark, root), as_of, grain)
 
 
 def label_parse(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from sectorscope import DEFAULT_AS_OF
 from sectorscope.operators import registry as R
 from sectorscope.session import use_utc
 from sectorscope.sources import registry as S
+from sectorscope.sources.store import shared
 from sectorscope.sources.tables import read_table
 
 
@@ -21,16 +22,20 @@ def _buckets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "cnae_buckets")
 
 
-def newest_establishments(spark: SparkSession, root: str) -> DataFrame:
-    return S.latest_establishments(_est(spark, root))
+def newest_establishments(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
+    return S.latest_establishments(_est(spark, root), snapshot)
 
 
 def newest_companies(spark: SparkSession, root: str) -> DataFrame:
     return S.latest_companies(read_table(spark, root, "companies"))
 
 
-def matched(spark: SparkSession, root: str) -> DataFrame:
-    return R.match_buckets(newest_establishments(spark, root), _buckets(spark, root))
+def matched(spark: SparkSession, root: str, snapshot=None) -> DataFrame:
+    return R.match_buckets(newest_establishments(spark, root, snapshot), _buckets(spark, root))
+
+
+def grain(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, snapshot=None) -> DataFrame:
+    return R.registry_grain(matched(spark, root, snapshot), as_of)
 
 
 def latest_establishments(spark: SparkSession, root: str) -> DataFrame:
@@ -57,14 +62,14 @@ def industry_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 def industry_flows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active, opened and closed establishments per sector bucket, ranked by active count."""
-    return R.industry_flows(matched(spark, root), as_of).select(
+    return R.flows_from_grain(grain(spark, root, as_of)).select(
         "sector_id", "code", "label", "ativas", "aberturas", "baixas", "rank"
     )
 
 
 def sector_totals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bucket flows summed per sector, with net openings."""
-    return R.sector_totals(R.industry_flows(matched(spark, root), as_of), _buckets(spark, root))
+    return R.sector_totals(R.flows_from_grain(grain(spark, root, as_of)), _buckets(spark, root))
 
 
 def size_class(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +84,7 @@ def establishment_company_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sums(spark: SparkSession, root: str) -> DataFrame:
-    return R.size_capital_sums(matched(spark, root), newest_companies(spark, root))
+    return R.size_capital_sums(grain(spark, root), newest_companies(spark, root))
 
 
 def size_capital_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -102,34 +107,41 @@ def snapshot_provenance(spark: SparkSession, root: str) -> DataFrame:
     return R.snapshot_provenance(_est(spark, root))
 
 
+def structure_parts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> dict:
+    """Flows, totals, mean capital, shares and the source label of every bucket sector.
+
+    The newest snapshot date is read once; all parts derive from one registry grain, so the
+    establishments are scanned and shuffled once however many parts a query uses.
+    """
+    snap = S.newest_snapshot(_est(spark, root))
+    buckets = _buckets(spark, root)
+    g = shared(grain(spark, root, as_of, snap))
+    flows = R.flows_from_grain(g)
+    sums = shared(R.size_capital_sums(g, newest_companies(spark, root)))
+    return {
+        "grain": g,
+        "flows": flows,
+        "totals": R.sector_totals(flows, buckets),
+        "capital": R.mean_capital(sums, buckets),
+        "shares": R.size_distribution(sums, buckets),
+        "fonte": R.provenance_label(snap),
+    }
+
+
 def structure_block(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Registry figures, size shares and ranked buckets per sector, as the report's block."""
-    m = matched(spark, root)
-    buckets = _buckets(spark, root)
-    flows = R.industry_flows(m, as_of)
-    sums = R.size_capital_sums(m, newest_companies(spark, root))
-    return R.structure_block(
-        flows,
-        R.sector_totals(flows, buckets),
-        R.mean_capital(sums, buckets),
-        R.size_distribution(sums, buckets),
-        R.snapshot_provenance(_est(spark, root)),
-    )
+    p = structure_parts(spark, root, as_of)
+    return R.structure_block(p["flows"], p["totals"], p["capital"], p["shares"], p["fonte"])
 
 
 def structure_figures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Flat per-sector structure figures (totals, mean capital, shares and source label)."""
-    m = matched(spark, root)
-    buckets = _buckets(spark, root)
-    flows = R.industry_flows(m, as_of)
-    sums = R.size_capital_sums(m, newest_companies(spark, root))
-    fonte = R.snapshot_provenance(_est(spark, root)).select("fonte").scalar()
+    p = structure_parts(spark, root, as_of)
     return (
-        R.sector_totals(flows, buckets)
-        .join(R.mean_capital(sums, buckets), "sector_id", "left")
-        .join(R.size_distribution(sums, buckets), "sector_id", "left")
+        p["totals"].join(p["capital"], "sector_id", "left")
+        .join(p["shares"], "sector_id", "left")
         .select(
-            "sector_id", fonte.alias("fonte"), "ativas", "aberturas12m", "baixas12m", "capital_medio",
+            "sector_id", F.lit(p["fonte"]).alias("fonte"), "ativas", "aberturas12m", "baixas12m", "capital_medio",
             "share_me", "share_epp", "share_demais",
         )
     )
@@ -137,9 +149,9 @@ def structure_figures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
 
 def orphan_establishments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active sector establishments whose company is missing from the newest company snapshot."""
-    m = matched(spark, root)
-    totals = R.sector_totals(R.industry_flows(m, as_of), _buckets(spark, root))
-    return R.orphan_establishments(m, newest_companies(spark, root), totals)
+    g = shared(grain(spark, root, as_of))
+    totals = R.sector_totals(R.flows_from_grain(g), _buckets(spark, root))
+    return R.orphan_establishments(g, newest_companies(spark, root), totals)
 
 
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -158,4 +170,4 @@ def approx_company_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of capital over each sector's active branches."""
-    return R.capital_quantiles(matched(spark, root), newest_companies(spark, root), _buckets(spark, root))
+    return R.capital_quantiles(grain(spark, root), newest_companies(spark, root), _buckets(spark, root))

@@ -12,6 +12,7 @@ from sectorscope.plans import news as N
 from sectorscope.plans import registry as G
 from sectorscope.session import use_utc
 from sectorscope.sources import reports as S
+from sectorscope.sources.store import shared
 from sectorscope.sources.tables import read_table
 
 
@@ -51,7 +52,9 @@ def report_meta(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFram
 
 def news_blocks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """``news`` and ``feed`` JSON blocks per configured sector, from the article feed."""
-    relevant = N.labelled_relevant(spark, root, as_of)
+    relevant = shared(N.labelled_relevant(spark, root, as_of).select(
+        "sector_id", "article_id", "day", "source", "title", "tipo", "empresas", "valor"
+    ))
     sectors = N._sectors(spark, root)
     news = P.news_json(C.news_block(relevant, sectors, as_of))
     feed = P.feed_json(C.latest_feed(relevant), sectors)

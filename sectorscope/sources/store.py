@@ -86,3 +86,18 @@ def upsert(spark: SparkSession, updates: DataFrame, table: str, keys: list[str])
         old = spark.read.parquet(current).select(*updates.columns)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
     return commit_and_read(spark, merged, table, replace=True)
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a small intermediate that several branches of one plan read.
+
+    Spark reuses a shuffle between branches only when their subtrees are identical, which column
+    pruning usually prevents; a reliable checkpoint (in the shared ``spark.checkpoint.dir``) runs
+    the work once, cuts the lineage and survives the loss of executors.
+    """
+    from sectorscope.session import checkpoint_root
+
+    spark = df.sparkSession
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

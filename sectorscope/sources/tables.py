@@ -29,7 +29,17 @@ def collect_bounded(df: DataFrame, max_rows: int = 10_000) -> list:
     return rows
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast a dimension only after checking its size; larger ones go through a shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+
+
+def plan_size_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (file sizes for scans, an upper bound for
+    filters and projections of them), read from the optimized plan without running a job."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_bounded(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast a dimension only when its estimated size is within ``max_bytes``; a larger one is
+    left to Spark, which then shuffles both sides (or, with AQE, broadcasts on measured size)."""
+    return F.broadcast(df) if plan_size_bytes(df) <= max_bytes else df

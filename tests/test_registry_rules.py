@@ -59,7 +59,7 @@ def test_flows_count_exact_status_and_cutoff(spark):
 def test_mean_capital_weights_group_means_by_all_branches(spark):
     e = est(spark, [("1", "0001", "8630503", "2"), ("2", "0001", "8630503", "2"), ("3", "0001", "8630503", "2")])
     c = comp(spark, [("1", "100", "1"), ("2", None, "1"), ("3", " 400.00 ", "3")])
-    sums = R.size_capital_sums(R.match_buckets(e, buckets(spark)), c)
+    sums = R.size_capital_sums(R.registry_grain(R.match_buckets(e, buckets(spark)), "2026-07-20"), c)
     got = {r["sector_id"]: r["capital_medio"] for r in R.mean_capital(sums, buckets(spark)).collect()}
     assert got == {"saude": 200, "educacao": 0}
 
@@ -74,7 +74,7 @@ def test_capital_text_spellings(spark):
 def test_shares_round_separately_and_empty_sector_is_zero(spark):
     e = est(spark, [("1", "0001", "8630503", "2"), ("2", "0001", "8630503", "2"), ("3", "0001", "8630503", "2")])
     c = comp(spark, [("1", "1", "01"), ("2", "1", "EMPRESA DE PEQUENO PORTE "), ("3", "1", None)])
-    sums = R.size_capital_sums(R.match_buckets(e, buckets(spark)), c)
+    sums = R.size_capital_sums(R.registry_grain(R.match_buckets(e, buckets(spark)), "2026-07-20"), c)
     got = {r["sector_id"]: (r["total"], r["share_me"], r["share_epp"], r["share_demais"]) for r in R.size_distribution(sums, buckets(spark)).collect()}
     assert got == {"saude": (3, 0.33, 0.33, 0.33), "educacao": (0, 0.0, 0.0, 0.0)}
 
