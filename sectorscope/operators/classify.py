@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.operators.labels import coerce_labels, reply_array
 from sectorscope.operators.rules import rule_reply
+from sectorscope.session import ship_library
 
 Classifier = Callable[[list[str]], str]
 
@@ -36,6 +37,7 @@ def _call_batches(classifier: Classifier):
 def classify_pluggable(batches: DataFrame, classifier: Classifier = rule_reply) -> DataFrame:
     """Label every title of every batch; a failed call or unusable reply labels each title of the
     batch as a relevant ``Tese`` with ``label_fallback`` set."""
+    ship_library(batches.sparkSession)
     schema = "sector_id string, batch_no bigint, titles array<string>, reply string"
     replied = batches.select("sector_id", "batch_no", "titles").mapInPandas(_call_batches(classifier), schema)
     aligned = replied.select(

@@ -35,7 +35,7 @@ def backfill_windows(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFra
 
 def article_payload_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per article element of every accepted landed API response."""
-    return scan_payload(_read(spark, root, "api_responses")).drop("slice_end")
+    return scan_payload(_read(spark, root, "api_responses")).drop("slice_end", "sourcecountry", "language")
 
 
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:

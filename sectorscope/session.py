@@ -57,3 +57,40 @@ def run_folder(spark: SparkSession, job: str, run_key: str | None = None) -> str
     """
     key = run_key or uuid.uuid4().hex
     return f"{checkpoint_root(spark).rstrip('/')}/sectorscope/{job}/{key}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, ``mapInPandas``).
+
+    The package is zipped in memory, written once per session under the shared checkpoint root
+    and added with ``addPyFile``, which distributes it to every executor.
+    """
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{checkpoint_root(spark).rstrip('/')}/sectorscope-lib/{app}-{uuid.uuid4().hex[:8]}.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
