@@ -5,22 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters Python's str.strip() treats as white space: ASCII controls 09-0D and 1C-1F, space,
-# NEL, no-break space, ogham space, the U+2000..U+200A spaces, line/paragraph separators,
-# narrow no-break space, medium mathematical space and ideographic space.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\x{0B}\\f\\r\\x{1C}-\\x{1F} \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Characters Python's str.strip() treats as white space: the ASCII controls 09-0D and 1C-1F,
+# space, next line (85), no-break space (A0), ogham space mark (1680), the spaces 2000-200A,
+# line and paragraph separators (2028, 2029), narrow no-break space (202F), medium mathematical
+# space (205F) and ideographic space (3000).
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+              *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
-_TRIM_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 _NOT_WORD = "[^\\p{L}\\p{N}_]+"
 _NOT_ALNUM = "[^\\p{L}\\p{N}]+"
 
 
 def unicode_trim(c: Column) -> Column:
-    """Remove Unicode white space at both ends; ``trim`` alone keeps tabs and no-break spaces."""
-    return F.regexp_replace(c, _TRIM_PATTERN, "")
+    """Remove Unicode white space at both ends (``trim`` alone keeps tabs and no-break spaces).
+
+    ``btrim`` with an explicit character set is a plain scan from both ends, much cheaper than a
+    regular expression over the whole text.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def title_key(trimmed_title: Column, length: int = 60) -> Column:

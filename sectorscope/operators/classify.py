@@ -40,7 +40,8 @@ def classify_pluggable(batches: DataFrame, classifier: Classifier = rule_reply)
     ship_library(batches.sparkSession)
     schema = "sector_id string, batch_no bigint, titles array<string>, reply string"
     replied = batches.select("sector_id", "batch_no", "titles").mapInPandas(_call_batches(classifier), schema)
-    aligned = replied.select(
-        "sector_id", "batch_no", reply_array(F.col("reply")).alias("_arr"), F.posexplode("titles").alias("pos", "title")
+    parsed = replied.select("sector_id", "batch_no", "titles", reply_array(F.col("reply")).alias("_arr"))
+    aligned = parsed.select(
+        "sector_id", "batch_no", "_arr", F.posexplode("titles").alias("pos", "title")
     ).select("sector_id", "batch_no", F.col("pos").cast("int").alias("pos"), "title", F.get(F.col("_arr"), F.col("pos")).alias("element"))
     return coerce_labels(aligned)

@@ -35,10 +35,14 @@ def label_parse(replies: DataFrame) -> DataFrame:
 
 
 def aligned_elements(replies: DataFrame) -> DataFrame:
-    """One row per batch and title position with the reply element at that position (variant)."""
-    return replies.select(
-        "batch_id", "sector_id", "replied_at", reply_array(F.col("reply")).alias("_arr"),
-        F.posexplode("titles").alias("pos", "title"),
+    """One row per batch and title position with the reply element at that position (variant).
+
+    The reply is parsed once per batch, in a projection below the explode; selecting it next to
+    the generator would make Spark parse it again for every title.
+    """
+    parsed = replies.select("batch_id", "sector_id", "replied_at", "titles", reply_array(F.col("reply")).alias("_arr"))
+    return parsed.select(
+        "batch_id", "sector_id", "replied_at", "_arr", F.posexplode("titles").alias("pos", "title"),
     ).select(
         "batch_id", "sector_id", "replied_at", F.col("pos").cast("int").alias("pos"), "title",
         F.get(F.col("_arr"), F.col("pos")).alias("element"),

@@ -20,24 +20,26 @@ def string_field(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
 
-def articles_array(body: Column) -> Column:
-    """The ``articles`` array of a response body; null unless the body is a JSON object holding one."""
-    trimmed = unicode_trim(body)
-    parsed = F.try_parse_json(trimmed)
-    return F.when(trimmed.startswith("{"), F.try_variant_get(parsed, "$.articles", "array<variant>"))
-
-
 def with_payload(responses: DataFrame) -> DataFrame:
-    """Adds ``articles`` (array<variant> or null) and ``reject_reason`` to each response."""
-    arr = articles_array(F.col("body"))
-    parsed_ok = F.try_parse_json(unicode_trim(F.col("body"))).isNotNull() & unicode_trim(
-        F.col("body")
-    ).startswith("{")
-    return responses.withColumn("articles", F.when(F.col("status") == 200, arr)).withColumn(
-        "reject_reason",
-        F.when(F.col("status") != 200, F.lit("status"))
-        .when(~parsed_ok, F.lit("not json"))
-        .when(arr.isNull(), F.lit("no articles")),
+    """Adds ``articles`` (array<variant> or null) and ``reject_reason`` to each response.
+
+    Each body is trimmed and parsed once, in its own projection, and everything else reads the
+    parsed value.
+    """
+    parsed = responses.withColumn("_body", unicode_trim(F.col("body"))).withColumn(
+        "_doc", F.when(F.col("_body").startswith("{"), F.try_parse_json(F.col("_body")))
+    )
+    arr = F.try_variant_get(F.col("_doc"), "$.articles", "array<variant>")
+    return (
+        parsed.withColumn("_arr", arr)
+        .withColumn("articles", F.when(F.col("status") == 200, F.col("_arr")))
+        .withColumn(
+            "reject_reason",
+            F.when(F.col("status") != 200, F.lit("status"))
+            .when(F.col("_doc").isNull(), F.lit("not json"))
+            .when(F.col("_arr").isNull(), F.lit("no articles")),
+        )
+        .drop("_body", "_doc", "_arr")
     )
 
 
