@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sectorscope.functions.dates import day_bucket, seen_day
 from sectorscope.functions.text import title_key, unicode_trim
@@ -43,14 +44,25 @@ def with_fingerprint(clean: DataFrame, as_of) -> DataFrame:
     )
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+_FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DateType, T.TimestampType)
+
+
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_order: bool = False) -> DataFrame:
     """Keep, per ``keys`` group, the row that is smallest in ``order``.
 
-    Implemented as ``min(struct(order..., rest...))`` so Spark combines partially on the map
-    side: a hot group (one site, one sector) is reduced before the shuffle and never sorted in
-    one task, unlike a ``row_number`` window over the group.
+    This is an aggregation, so Spark combines partially on the map side: a hot group (one site,
+    one sector) is reduced before the shuffle and never sorted in one task, unlike a
+    ``row_number`` window over the group. When ``order`` is one column whose value identifies a
+    row (``unique_order``) and the carried columns are fixed-width, ``min_by`` keeps the
+    aggregation buffer fixed-width and Spark hash-aggregates; otherwise ``min(struct(...))``
+    (sort-based aggregation) also breaks ties on the carried values.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if unique_order and len(order) == 1 and all(isinstance(types[c], _FIXED_WIDTH) for c in [*order, *rest]):
+        o = order[0]
+        aggs = [F.min(o).alias(o), *[F.min_by(c, o).alias(c) for c in rest]]
+        return df.groupBy(*keys).agg(*aggs)
     packed = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_w")
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in [*order, *rest]])
 
@@ -65,6 +77,16 @@ def headline_dedup(
     return first_per_group(keyed, list(keys), list(order))
 
 
-def dedup_articles(raw: DataFrame, as_of, order: Sequence[str] = ("article_id",)) -> DataFrame:
-    """Clean, key and deduplicate landed articles in one plan (one shuffle)."""
-    return headline_dedup(with_fingerprint(clean_articles(raw, as_of, distinct=False), as_of), order)
+def dedup_articles(
+    raw: DataFrame, as_of, order: Sequence[str] = ("article_id",), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean, key and deduplicate landed articles in one plan (one shuffle).
+
+    ``columns`` limits what survivors carry besides their keys and order (default: everything);
+    fewer columns means a narrower scan and shuffle, and for ``article_id`` order with fixed-width
+    columns a hash aggregation.
+    """
+    keyed = with_fingerprint(clean_articles(raw, as_of, distinct=False), as_of)
+    if columns is not None:
+        keyed = keyed.select("sector_id", "title_key", "bucket", *order, *[c for c in columns if c not in order])
+    return first_per_group(keyed, ["sector_id", "title_key", "bucket"], list(order), unique_order=tuple(order) == ("article_id",))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import word_ngrams, words_text
+from sectorscope.sources.store import shared
 from sectorscope.sources.tables import broadcast_bounded
 
 # Event-type rules, tried in this order on the normalised headline (lower case, words separated by
@@ -93,7 +94,7 @@ def max_name_words(names: DataFrame) -> int:
 
 
 def company_mentions(clean: DataFrame, establishments: DataFrame) -> DataFrame:
-    names = name_table(establishments, "nome_fantasia")
+    names = shared(name_table(establishments, "nome_fantasia"))
     return ngram_matches(clean, "article_id", "title", names, max_name_words(names))
 
 

@@ -23,12 +23,12 @@ def momentum_history(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, weeks:
 
 def approx_source_reach(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate distinct news sources per sector over deduplicated articles."""
-    return X.source_reach(N.deduplicated(spark, root, as_of))
+    return X.source_reach(N.deduplicated(spark, root, as_of, ["source"]))
 
 
 def approx_title_near_duplicates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, threshold: float = 0.8) -> DataFrame:
     """Headline pairs of one sector and week that share most words but not the exact key."""
-    return X.near_duplicate_pairs(N.deduplicated(spark, root, as_of), threshold)
+    return X.near_duplicate_pairs(N.deduplicated(spark, root, as_of, ["title", "day"]), threshold)
 
 
 def mention_components(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -25,14 +25,14 @@ def _sectors(spark: SparkSession, root: str) -> DataFrame:
     return broadcast_bounded(read_table(spark, root, "sector_config"))
 
 
-def deduplicated(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Clean, keyed, first-arriving articles (all columns, including the keys)."""
-    return A.dedup_articles(_articles(spark, root), as_of)
+def deduplicated(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, columns=None) -> DataFrame:
+    """Clean, keyed, first-arriving articles: keys, ``article_id`` and ``columns`` (default all)."""
+    return A.dedup_articles(_articles(spark, root), as_of, columns=columns)
 
 
 def labelled_relevant(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     labels = L.label_rows(read_table(spark, root, "classifier_replies"))
-    return L.relevant_articles(deduplicated(spark, root, as_of), labels)
+    return L.relevant_articles(deduplicated(spark, root, as_of, ["title", "day", "source"]), labels)
 
 
 def article_clean(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -48,34 +48,34 @@ def headline_fingerprint(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 def headline_dedup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """First-arriving article per sector, title key and two-day bucket."""
-    return deduplicated(spark, root, as_of).select(*A.CLEAN_COLUMNS)
+    return deduplicated(spark, root, as_of, ["title", "day", "source", "url"]).select(*A.CLEAN_COLUMNS)
 
 
 def daily_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Deduplicated articles per sector and day (all sectors, no relevance filter)."""
-    return C.daily_counts(deduplicated(spark, root, as_of))
+    return C.daily_counts(deduplicated(spark, root, as_of, ["day"]))
 
 
 def monthly_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Deduplicated articles per sector and calendar month."""
-    return C.monthly_counts(deduplicated(spark, root, as_of))
+    return C.monthly_counts(deduplicated(spark, root, as_of, ["day"]))
 
 
 def trailing_counts(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ranges: Sequence[tuple[int, int]] = ((0, 30), (30, 120))
 ) -> DataFrame:
     """Deduplicated articles per configured sector over trailing day ranges before the run date."""
-    return C.trailing_counts(deduplicated(spark, root, as_of), _sectors(spark, root), as_of, ranges)
+    return C.trailing_counts(deduplicated(spark, root, as_of, ["day"]), _sectors(spark, root), as_of, ranges)
 
 
 def news_momentum(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Last 30 days against the average month of the prior 90, per configured sector."""
-    return C.news_momentum(deduplicated(spark, root, as_of), _sectors(spark, root), as_of)
+    return C.news_momentum(deduplicated(spark, root, as_of, ["day"]), _sectors(spark, root), as_of)
 
 
 def monthly_series(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Six calendar months of deduplicated counts per configured sector, zero-filled."""
-    return C.monthly_series(deduplicated(spark, root, as_of), _sectors(spark, root), as_of)
+    return C.monthly_series(deduplicated(spark, root, as_of, ["day"]), _sectors(spark, root), as_of)
 
 
 def relevant_articles(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -125,4 +125,4 @@ def label_fallback_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_batches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, size: int = 20) -> DataFrame:
     """Deduplicated titles per sector in arrival order, in numbered batches of ``size``."""
-    return L.classify_batches(deduplicated(spark, root, as_of), size)
+    return L.classify_batches(deduplicated(spark, root, as_of, ["title"]), size)
