@@ -233,3 +233,59 @@ def test_registry_loads(spark, folder, scratch):
            for r in loads.registry_current_upsert(spark, root, out=upsert_dir).collect()}
     assert got == {k: (v[0], v[2], v[3], v[0] < newest) for k, v in state.items()}
     assert {k: v for k, v in ((tuple(r[:2]), tuple(r[2:])) for r in loads.registry_current_upsert(spark, root, out=upsert_dir).collect())} == got
+
+
+def _half_even_hundredths(num, den):
+    from fractions import Fraction
+
+    return round(Fraction(100 * num, den))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_news_backfill_job_matches_python(spark, folder, scratch):
+    import datetime as dt
+
+    import regex
+
+    from sectorscope.plans import jobs
+
+    root = data_dir(folder)
+    as_of = dt.date(2026, 7, 20)
+    rows = []
+    for r in read_table(spark, root, "api_responses").collect():
+        for pos, e in enumerate(payload(r["status"], r["body"]) or []):
+            if not isinstance(e, dict):
+                continue
+            title = e.get("title") if isinstance(e.get("title"), str) else None
+            seen = e.get("seendate") if isinstance(e.get("seendate"), str) else None
+            if not title or not title.strip() or not seen:
+                continue
+            title = title.strip()
+            try:
+                day = dt.datetime.strptime(seen[:15], "%Y%m%dT%H%M%S").date() if len(seen) >= 15 else as_of
+            except ValueError:
+                day = as_of
+            key = regex.sub(r"[^\p{L}\p{N}_]+", "", title.lower())[:60]
+            dd = seen[6:8]
+            bucket = seen[:6] + f"{int(dd) // 2:02d}" if regex.fullmatch(r"[0-9]{2}", dd) else f"{as_of:%Y%m}{as_of.day // 2:02d}"
+            rows.append(((r["fetched_at"], r["response_id"], pos), r["sector_id"], key, bucket, title, day))
+    first = {}
+    for order, sector, key, bucket, title, day in sorted(rows):
+        first.setdefault((sector, key, bucket), (sector, title, day))
+    best = {}
+    for (batch, pos), (sector, title, at, lab, _) in python_labels(spark, root).items():
+        if (sector, title) not in best or (at, batch, -pos) > best[(sector, title)][0]:
+            best[(sector, title)] = ((at, batch, -pos), lab)
+    days = [(s, d) for s, t, d in first.values() if best.get((s, t), (None, (True,)))[1][0]]
+    expect = {}
+    for s in [r["sector_id"] for r in read_table(spark, root, "sector_config").collect()]:
+        c30 = sum(1 for x, d in days if x == s and as_of - dt.timedelta(days=30) <= d < as_of)
+        prior = sum(1 for x, d in days if x == s and as_of - dt.timedelta(days=120) <= d < as_of - dt.timedelta(days=30))
+        avg = max(round(prior / 3), 1)
+        h = _half_even_hundredths(c30 - avg, avg)
+        expect[s] = (c30, avg, h / 100, "up" if h > 10 else "down" if h < -10 else "flat")
+    got = {r["sector_id"]: (r["count30"], r["avg90"], r["momentum"], r["trend"]) for r in jobs.news_backfill_job(spark, root, out=scratch).collect()}
+    assert got == expect
+    assert os.path.exists(os.path.join(scratch, "document", "report.json"))
+    doc = json.load(open(os.path.join(scratch, "document", "report.json"), encoding="utf-8"))
+    assert sorted(s["id"] for s in doc["setores"]) == sorted(expect)
