@@ -33,16 +33,26 @@ def backfill_windows(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFra
     return I.backfill_windows(_sectors(spark, root), now)
 
 
-def article_payload_scan(spark: SparkSession, root: str) -> DataFrame:
-    """One row per article element of every accepted landed API response."""
-    return scan_payload(_read(spark, root, "api_responses")).drop("slice_end", "sourcecountry", "language")
+def article_payload_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One row per article element of every accepted landed API response.
+
+    The rejected responses are counted by reason into the run folder as the scan's side table.
+    """
+    from sectorscope.plans.jobs import run_key
+
+    responses = _read(spark, root, "api_responses")
+    folder = out or run_folder(spark, "payload_scan", run_key(root, DEFAULT_AS_OF))
+    commit_table(spark, _reject_counts(responses), f"{folder}/rejected_by_reason")
+    return scan_payload(responses).drop("slice_end", "sourcecountry", "language")
+
+
+def _reject_counts(responses: DataFrame) -> DataFrame:
+    return response_rejections(responses).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("responses"))
 
 
 def rejected_responses(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses that yield no articles, counted per reason (status, not JSON, no articles)."""
-    return response_rejections(_read(spark, root, "api_responses")).groupBy("reject_reason").agg(
-        F.count(F.lit(1)).alias("responses")
-    )
+    return _reject_counts(_read(spark, root, "api_responses"))
 
 
 def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -26,11 +26,30 @@ def report_read(spark: SparkSession, root: str) -> DataFrame:
     return S.report_read(_versions(spark, root))
 
 
-def report_json(spark: SparkSession, root: str) -> DataFrame:
-    """The newest readable report re-serialised as one document from its per-sector rows."""
+def report_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The newest readable report re-serialised as one document from its per-sector rows.
+
+    The document is also written as a single UTF-8 file (moved into place only when complete)
+    and the sector rows as a table, in the run folder.
+    """
+    from sectorscope.plans.jobs import run_key
+    from sectorscope.session import run_folder
+    from sectorscope.sources.store import commit_and_read
+
     versions = _versions(spark, root)
+    folder = out or run_folder(spark, "report_json", run_key(root, DEFAULT_AS_OF))
+    rows = commit_and_read(spark, S.report_read(versions), f"{folder}/sector_rows")
     meta = S.report_meta_of_newest(versions).select("meta").scalar()
-    return S.report_document(S.report_read(versions), meta)
+    document = S.report_document(rows, meta)
+    if not _exists(spark, f"{folder}/document/report.json"):
+        S.write_document(spark, document, f"{folder}/document")
+    return document
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def _two_newest(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -78,10 +97,21 @@ def require_report(report: DataFrame) -> DataFrame:
     return report
 
 
-def merge_structure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Structure blocks replaced in sectors already in the report; no sector is inserted."""
+def merge_structure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Structure blocks replaced in sectors already in the report; no sector is inserted.
+
+    Fails when no version is readable; the bucket sectors the report lacks are written to the run
+    folder as the skipped list.
+    """
+    from sectorscope.plans.jobs import run_key
+    from sectorscope.session import run_folder
+    from sectorscope.sources.store import commit_table
+
     report = require_report(report_read(spark, root))
-    merged = P.merge_structure(report, structure_json(spark, root, as_of))
+    structure = structure_json(spark, root, as_of)
+    folder = out or run_folder(spark, "merge_structure", run_key(root, as_of))
+    commit_table(spark, P.skipped_sectors(report, structure), f"{folder}/skipped_sectors")
+    merged = P.merge_structure(report, structure)
     return merged.select("sector_id", "replaced", "ativas")
 
 
