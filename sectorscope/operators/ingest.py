@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sectorscope.functions.dates import bucket_of_day, day_bucket, seen_timestamp
 from sectorscope.functions.text import title_key
 from sectorscope.operators.articles import first_per_group
+from sectorscope.operators.ranking import rank_in_blocks
 from sectorscope.sources.responses import response_article_counts
 
 WINDOW_DAYS, SLICE_DAYS, RECORD_CAP = 180, 7, 250
@@ -73,10 +74,14 @@ def window_cap(clean: DataFrame, sectors: DataFrame, now, cap: int | None = RECO
         .withColumn("k", slice_index(F.col("t"), now))
         .where(F.col("k").isNotNull())
     )
-    w = Window.partitionBy("sector_id", "k").orderBy("t", "article_id")
-    ranked = assigned.withColumn("rank", F.row_number().over(w).cast("int"))
-    if cap is not None:
-        ranked = ranked.where(F.col("rank") <= cap)
+    if cap is None:
+        # Without a cap every article is ranked: number them minute by minute, so no window
+        # spans a whole (possibly very busy) sector-week.
+        ranked = rank_in_blocks(assigned, ["sector_id", "k"], ["t", "article_id"], F.floor(F.unix_seconds("t") / 60))
+    else:
+        # With a cap, Spark limits each group to ``cap`` rows per partition before the shuffle.
+        w = Window.partitionBy("sector_id", "k").orderBy("t", "article_id")
+        ranked = assigned.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= cap)
     return ranked.select("article_id", "sector_id", "k", "rank")
 
 

@@ -6,11 +6,12 @@ anything unusable labels the title as a relevant ``Tese``, and ``label_fallback`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import unicode_trim
 from sectorscope.operators.counts import EVENT_TYPES
+from sectorscope.operators.ranking import sequence_within
 
 JSON_FENCE_OPEN = "^```json"
 FENCE_CLOSE = "```$"
@@ -155,31 +156,6 @@ def label_fallback_rate(replies: DataFrame) -> DataFrame:
     )
 
 
-def sequence_within(df: DataFrame, group: str, order: str, block: int = 100_000) -> DataFrame:
-    """Number rows from 1 within ``group`` by a unique integral ``order`` column, without sorting a
-    whole group in one task.
-
-    Rows are cut into blocks of ``block`` consecutive order values; per-block counts (a small
-    table) give each block's offset, and rows are numbered inside their block only. Since the
-    order values are unique, no block holds more than ``block`` rows whatever the skew.
-    """
-    with_blk = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
-    counts = with_blk.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_c").over(Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_c")
-    w = Window.partitionBy(group, "_blk").orderBy(order)
-    return (
-        with_blk.join(offsets, [group, "_blk"])
-        .withColumn("seq", F.col("_off") + F.row_number().over(w))
-        .drop("_blk", "_off")
-    )
-
-
 def classify_batches(articles: DataFrame, size: int = 20) -> DataFrame:
     """Each sector's titles in arrival order cut into batches of ``size``, with the numbered prompt."""
     numbered = sequence_within(articles.select("sector_id", "article_id", "title"), "sector_id", "article_id")

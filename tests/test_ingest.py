@@ -73,3 +73,20 @@ def test_archive_filter_needs_a_term_in_themes_or_organisations(spark):
     assert got == [("r1", "saude"), ("r2", "educacao")]
     only_a = sorted(r["record_id"] for r in I.archive_filter(scan, sources=["a.example"]).collect())
     assert only_a == ["r1"]
+
+
+def test_uncapped_ranks_equal_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sectorscope.operators.articles import clean_articles
+
+    rows = [(i, "saude", f"T{i}", f"202607{10 + i % 5:02d}T{i % 24:02d}{i % 3:02d}00Z") for i in range(1, 400)]
+    rows += [(1000 + i, "saude", f"Mesmo {i}", "20260711T101500Z") for i in range(30)]
+    clean = clean_articles(articles(spark, rows), "2026-07-20")
+    got = {r["article_id"]: (r["k"], r["rank"]) for r in I.window_cap(clean, sectors(spark, ["saude"]), "2026-07-20 06:00:00", cap=None).collect()}
+    t = F.to_timestamp(F.substring("seendate", 1, 15), "yyyyMMdd'T'HHmmss")
+    plain = clean.withColumn("t", t).withColumn("k", I.slice_index(F.col("t"), "2026-07-20 06:00:00")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("sector_id", "k").orderBy("t", "article_id"))
+    )
+    assert got == {r["article_id"]: (r["k"], r["rank"]) for r in plain.collect()}
