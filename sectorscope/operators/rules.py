@@ -25,7 +25,7 @@ from sectorscope.sources.tables import broadcast_bounded
 # gives the type, and a headline matching none is a "Tese" (an investment thesis or trend piece).
 EVENT_RULES = [
     ("IPO", r"(^| )(oferta inicial de ações|oferta pública|ipo|abertura de capital|contrata bancos|estreia na bolsa)"),
-    ("Distress", r"(^| )(recuperação judicial|atrasa pagamento|renegocia dívida|falência|calote|inadimpl|demite)"),
+    ("Distress", r"(^| )(recuperação judicial|atrasa pagamento|renegocia dívida|fecha unidades|após prejuízo|falência|calote|inadimpl|demite)"),
     ("M&A", r"(^| )(adquire|aquisição|compra|fusão|incorpora|vende participação|joint venture)"),
     ("Captação", r"(^| )(recebe aporte|aporte|levanta|rodada|emite debêntures|debêntures|capta)"),
     ("Regulatório", r"(^| )(obtém aprovação|aprovação|multad|agência reguladora|registro suspenso|autorização|regulament)"),

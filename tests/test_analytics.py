@@ -147,3 +147,16 @@ def test_pluggable_classifier_failure_falls_back(spark, odd):
     rows = out.collect()
     assert rows and all(r["label_fallback"] == (r["tipo"] == "Tese") for r in rows)
     assert all(r["relevante"] for r in rows if r["label_fallback"])
+
+
+def test_rule_classifier_agrees_with_recorded_labels(spark, small):
+    from sectorscope.operators import rules as U
+
+    labels = L.label_rows(read_table(spark, small, "classifier_replies")).where(~F.col("label_fallback"))
+    scored = labels.select(
+        "relevante", "tipo", U.is_relevant(F.col("title")).alias("p_rel"), U.event_type(F.col("title")).alias("p_tipo")
+    ).agg(
+        F.avg((F.col("p_rel") == F.col("relevante")).cast("double")).alias("rel"),
+        F.avg(F.when(F.col("relevante"), (F.col("p_tipo") == F.col("tipo")).cast("double"))).alias("tipo"),
+    ).first()
+    assert scored["rel"] >= 0.85 and scored["tipo"] >= 0.8
