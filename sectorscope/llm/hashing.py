@@ -49,12 +49,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Runs:
+    """Hashes of runs of ``values``, equal for equal runs wherever they stand."""
+
+    def __init__(self, values: np.ndarray):
+        up, self._down = _Powers.to(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=self._sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``values[start:end]`` for each pair, equal for equal runs wherever they stand."""
-    up, down = _Powers.to(len(values) + 1)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """Hash of ``values[start:end]`` for each pair."""
+    return Runs(values).of(starts, ends)
 
 
 @dataclass
@@ -67,6 +76,11 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    runs: Runs
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word; a shorter word counts as a whole."""
+        return self.runs.of(self.starts, np.minimum(self.starts + size, self.ends))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First words of all runs of ``size`` words within one text, and each text's first run."""
@@ -119,6 +133,6 @@ def split_words(
         starts[cut] = inside[cut + 1]
         ends[cut - 1] = inside[cut]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        hashes = run_hashes(_BYTE_VALUES[data], starts, ends)
-        yield Words(slice(lo, hi), data, starts, ends, hashes, np.searchsorted(starts, edges))
+        runs = Runs(_BYTE_VALUES[data])
+        yield Words(slice(lo, hi), data, starts, ends, runs.of(starts, ends), np.searchsorted(starts, edges), runs)
         lo = hi

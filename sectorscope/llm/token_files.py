@@ -25,9 +25,11 @@ from sectorscope.session import run_folder
 
 #: Ids of a block, about; a longer document is a block of its own.
 BLOCK_IDS = 1 << 20
+TOKEN_COLUMNS = "part int, doc_id {}, before long, width int, ids binary"
 
 
-def _encode_texts(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def encode_texts(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Ids of each text, ``width`` bytes each, with its partition and the ids before it there."""
     tokenizer, part, before = PieceTokenizer(definition), TaskContext.get().partitionId(), 0
     for batch in batches:
         for rows, ids, at in tokenizer.encode(batch.column("text"), end_id):
@@ -103,8 +105,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     # Ordered before they are tokenised: finding the ranges reads the rows once more.
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     tokens = written(ordered.mapInArrow(
-        lambda it: _encode_texts(it, definition, end_id),
-        f"part int, doc_id {kind}, before long, width int, ids binary",
+        lambda it: encode_texts(it, definition, end_id),
+        TOKEN_COLUMNS.format(kind),
     ))
     # One row for each id of the vocabulary, and one for each partition: both are small at any size.
     counts = tokens.select("width", "ids").mapInArrow(_count_ids, "id long, count long").groupBy("id").agg(
