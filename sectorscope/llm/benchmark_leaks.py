@@ -11,6 +11,7 @@ searched in blocks of items, each against all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StructField, StructType
 
 from sectorscope.llm.hashing import ALNUM, CHUNK_BYTES, text_bytes
 from sectorscope.llm.tables import read_text_table, texts_of
@@ -162,33 +164,43 @@ def _finders(benchmark: DataFrame) -> Iterator[LeakFinder]:
         yield LeakFinder([tuple(r) for r in own.distinct().collect()])
 
 
+def _leaks_in(finder: LeakFinder, item_type: DataType):
+    fields = [("item_id", item_type), *((name, IntegerType()) for name in ("start", "end", "edits"))]
+    kind = ArrayType(StructType([StructField(*f) for f in fields]))
+
+    @arrow_udf(kind)
+    def leaks(text: pa.Array) -> pa.Array:
+        return pa.array(list(finder.find(text)), to_arrow_type(kind))
+
+    return leaks
+
+
+def _is_clean(finder: LeakFinder):
+    @arrow_udf(BooleanType())
+    def clean(text: pa.Array) -> pa.Array:
+        return pa.array([not leaks for leaks in finder.find(text)], pa.bool_())
+
+    return clean
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each benchmark passage found in a text: ``doc_id, item_id, start, end, edits``.
 
     ``start`` and ``end`` are character positions. Null and empty texts hold none, and items without
     text match nothing. Rows are judged one by one, so equal rows give equal leaks.
     """
-    kind, found = dict(benchmark.dtypes)["item_id"], None
-    fields = [("item_id", to_arrow_type(benchmark.schema["item_id"].dataType))]
-    fields += [(name, pa.int32()) for name in ("start", "end", "edits")]
-    for finder in _finders(benchmark):
-        @arrow_udf(f"array<struct<item_id: {kind}, start: int, end: int, edits: int>>")
-        def leaks(text: pa.Array, finder=finder) -> pa.Array:
-            return pa.array(list(finder.find(text)), pa.list_(pa.struct(fields)))
-
-        some = texts_of(docs).select("doc_id", F.explode(leaks("text")).alias("leak")).select("doc_id", "leak.*")
-        found = some if found is None else found.union(some)
-    return found
+    item_type, texts = benchmark.schema["item_id"].dataType, texts_of(docs)
+    found = [
+        texts.select("doc_id", F.explode(_leaks_in(finder, item_type)("text")).alias("leak")).select("doc_id", "leak.*")
+        for finder in _finders(benchmark)
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark passage; all columns stay."""
     for finder in _finders(benchmark):
-        @arrow_udf("boolean")
-        def clean(text: pa.Array, finder=finder) -> pa.Array:
-            return pa.array([not leaks for leaks in finder.find(text)], pa.bool_())
-
-        docs = docs.where(clean("text"))
+        docs = docs.where(_is_clean(finder)("text"))
     return docs
 
 

@@ -68,7 +68,10 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 @dataclass
 class Words:
-    """The words of some consecutive texts: hash, byte span, and each text's first word."""
+    """The words of some consecutive texts: hash and byte span of each, and where each text begins.
+
+    ``first`` counts words and ``offsets`` bytes; both have one entry more than there are texts.
+    """
 
     rows: slice
     data: np.ndarray
@@ -76,6 +79,7 @@ class Words:
     ends: np.ndarray
     hashes: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
     runs: Runs
 
     def prefixes(self, size: int) -> np.ndarray:
@@ -134,5 +138,6 @@ def split_words(
         ends[cut - 1] = inside[cut]
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         runs = Runs(_BYTE_VALUES[data])
-        yield Words(slice(lo, hi), data, starts, ends, runs.of(starts, ends), np.searchsorted(starts, edges), runs)
+        first = np.searchsorted(starts, edges)
+        yield Words(slice(lo, hi), data, starts, ends, runs.of(starts, ends), first, edges, runs)
         lo = hi

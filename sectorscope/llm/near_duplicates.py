@@ -215,6 +215,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id; all columns stay.
+
+    Blank texts and rows without an id stay. Of rows that share an id, one stays.
+    """
+    groups = written(near_duplicates(docs, shingle_words, threshold).select("doc_id", "kept"))
+    left = rows_with_ids(docs, written(groups.where("not kept").select("doc_id").distinct()), "left_anti")
+    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return left
+    named = left.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
+    return named.union(left.where(F.col("doc_id").isNull()))
+
+
 def near_duplicates_query(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents, on pairs of neighbouring words."""
     return near_duplicates(read_text_table(spark, root, "documents"), shingle_words=2)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sectorscope.llm.hashing import Words, run_hashes, split_words
-from sectorscope.llm.tables import read_text_table, rows_with_ids, texts_of, written
+from sectorscope.llm.tables import free_name, read_text_table, rows_with_ids, texts_of, written
 
 WINDOW = 50
 ANCHOR_WORDS = 8
@@ -157,22 +157,37 @@ def _word_cutter(window: int):
     return cut
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS, out: str = "cut") -> DataFrame:
-    """``docs`` with a column ``out``: ``struct<n_words, n_removed, kept>``.
+def cut_repeats(docs: DataFrame, out: str, window: int = WINDOW, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """``docs`` with a new column ``out``: ``struct<n_words, n_removed, kept>``.
 
     Every word is removed that a repeated window covers (see :func:`repeated_runs`); windows are
     judged on the texts as they come in. ``kept`` is the remaining words joined by single spaces, an
     empty string for null, empty and wholly repeated texts. All other columns and rows stay.
     """
+    own, spans = free_name(docs, "run_doc_id"), free_name(docs, "runs")
     runs = repeated_runs(docs, window, anchor_words)
-    of = runs.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.collect_list(F.struct("at", "edges")).alias("_cut_runs"))
-    joined = docs.join(of, docs["doc_id"] == of["_cut_id"], "left")
-    return joined.withColumn(out, _word_cutter(window)("text", "_cut_runs")).drop("_cut_id", "_cut_runs")
+    of = runs.groupBy(F.col("doc_id").alias(own)).agg(F.collect_list(F.struct("at", "edges")).alias(spans))
+    joined = docs.join(of, F.col("doc_id") == F.col(own), "left")
+    return joined.withColumn(out, _word_cutter(window)("text", spans)).drop(own, spans)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` brought up to date where it exists.
+
+    Texts without repeats stay as they are, white space included.
+    """
+    cut = free_name(docs, "cut")
+    text = F.when(F.col(cut)["n_removed"] > 0, F.col(cut)["kept"]).otherwise(F.col("text"))
+    done = cut_repeats(docs, cut).withColumn("text", text).drop(cut)
+    if "n_chars" not in docs.columns:
+        return done
+    kind = docs.schema["n_chars"].dataType
+    return done.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), F.col("n_chars")))
 
 
 def repeats_query(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those removed as repeats of an earlier document, and a hash of the rest."""
     docs = texts_of(read_text_table(spark, root, "documents"))
-    return cut_repeats(docs).select(
+    return cut_repeats(docs, "cut").select(
         "doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256")
     )

@@ -34,11 +34,19 @@ def written(df: DataFrame) -> DataFrame:
 BROADCAST_IDS = 1_000_000
 
 
-def rows_with_ids(df: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``doc_id`` is in ``ids`` (distinct, already written).
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def rows_with_ids(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``doc_id`` is in ``ids`` (already written), or with ``left_anti`` the others.
 
     The ids are counted first. Up to ``BROADCAST_IDS`` they are broadcast, so the texts of other
     documents are never shuffled; more of them meet the table in a shuffle join.
     """
     few = ids.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+    return df.join(F.broadcast(ids) if few else ids, "doc_id", how)
