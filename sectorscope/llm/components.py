@@ -21,14 +21,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("parent")))
     while True:
         up = state.select(F.col("node").alias("parent"), F.col("parent").alias("grand"))
-        seen = written(state.join(up, "parent").select("node", "parent", "grand"))
+        seen = state.select("node", "parent").join(up, "parent")
         near = both.join(seen.select(F.col("node").alias("b"), "grand"), "b").groupBy(F.col("a").alias("node")).agg(
             F.min("grand").alias("near")
         )
         moved = seen.join(near, "node").select("node", "parent", F.least("grand", "near").alias("to"))
-        proposals = moved.select("node", "to").union(moved.select("parent", "to"))
-        after = written(proposals.groupBy("node").agg(F.min("to").alias("parent")))
-        changed = after.join(seen.select("node", F.col("parent").alias("was")), "node").where("parent != was")
-        state = after
-        if changed.isEmpty():
-            return state.withColumnRenamed("parent", "component")
+        proposals = moved.select("node", "to", F.col("parent").alias("was")).union(
+            moved.select("parent", "to", F.lit(None).cast(moved.schema["parent"].dataType))
+        )
+        state = written(proposals.groupBy("node").agg(F.min("to").alias("parent"), F.max("was").alias("was")))
+        if state.where("parent != was").isEmpty():
+            return state.select("node", F.col("parent").alias("component"))

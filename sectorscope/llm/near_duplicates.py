@@ -19,9 +19,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -115,27 +114,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float)
 
 def _node(level: int):
     """One key per tree: the smallest hashes of its first ``level`` levels."""
-    return F.array(*[
-        F.xxhash64(F.lit(t), *[F.col("low")[t * LEVELS + i] for i in range(level)]) for t in range(TREES)
-    ])
-
-
-def _compare_block(block: pd.DataFrame, floor: float, threshold: float) -> pd.DataFrame:
-    """Pairs of one block worth a look: different components, sizes and signatures that allow the threshold."""
-    left, right = block[block["left"]], block[~block["left"]]
-    if left.empty or right.empty:
-        return pd.DataFrame({"a": block["doc_id"][:0], "b": block["doc_id"][:0]})
-    low = np.stack(right["low"])
-    sizes, parts, ids = (right[c].to_numpy() for c in ("n_shingles", "component", "doc_id"))
-    found = []
-    for one in left.itertuples():
-        fits = (parts != one.component) & (np.minimum(sizes, one.n_shingles) >= threshold * np.maximum(sizes, one.n_shingles))
-        at = np.flatnonzero(fits)
-        at = at[(low[at] == one.low).mean(axis=1) >= floor] if len(at) else at
-        found += [(min(one.doc_id, i), max(one.doc_id, i)) for i in ids[at]]
-    return pd.DataFrame(found, columns=["a", "b"]).drop_duplicates() if found else pd.DataFrame(
-        {"a": block["doc_id"][:0], "b": block["doc_id"][:0]}
-    )
+    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
+    return F.transform(trees, lambda t: F.xxhash64(t, F.slice("low", t * LEVELS + 1, level)))
+
+
+def _worth_a_look(a: Column, b: Column, threshold: float) -> Column:
+    """Different components, and sizes and signatures that allow the threshold."""
+    fits = F.least(a["n_shingles"], b["n_shingles"]) >= threshold * F.greatest(a["n_shingles"], b["n_shingles"])
+    equal = F.size(F.filter(F.zip_with(a["low"], b["low"], lambda x, y: x == y), lambda same: same))
+    return (a["component"] != b["component"]) & fits & (equal >= (threshold - MARGIN) * len(_SEEDS))
 
 
 def _open_pairs(sets: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -144,7 +131,7 @@ def _open_pairs(sets: DataFrame, components: DataFrame, threshold: float) -> Dat
         sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
     )
-    id_type, found = dict(sets.dtypes)["doc_id"], None
+    found = None
     waiting = placed.select("doc_id", "component", F.explode(_node(FIRST_LEVEL)).alias("node"))
     for level in range(FIRST_LEVEL, LEVELS + 1):
         parts = waiting.groupBy("node", "component").agg(F.count("*").alias("docs"))
@@ -161,15 +148,13 @@ def _open_pairs(sets: DataFrame, components: DataFrame, threshold: float) -> Dat
         deal = F.xxhash64("doc_id", "node")
         own = F.when(F.col("is_main"), F.col("outer") + F.pmod(deal, "inner")).otherwise(F.pmod(deal, "outer")).cast("int")
         rows = rows.withColumn("own", own)
+        sides = placed.select("doc_id", "component", "n_shingles", "low")
         left = rows.where("not is_main").select(
-            "node", "doc_id", F.col("own").alias("i"), F.explode(F.expr("sequence(own, outer + inner - 1)")).alias("j"), F.lit(True).alias("left"))
-        right = rows.select(
-            "node", "doc_id", F.explode(F.expr("sequence(0, least(own, outer - 1))")).alias("i"), F.col("own").alias("j"), F.lit(False).alias("left"))
-        pairs = (
-            left.union(right).join(placed.select("doc_id", "component", "n_shingles", "low"), "doc_id")
-            .groupBy("node", "i", "j")
-            .applyInPandas(lambda b: _compare_block(b, threshold - MARGIN, threshold), f"a {id_type}, b {id_type}")
-        )
+            "node", "doc_id", F.col("own").alias("i"), F.explode(F.expr("sequence(own, outer + inner - 1)")).alias("j"))
+        right = rows.select("node", "doc_id", F.explode(F.expr("sequence(0, least(own, outer - 1))")).alias("i"), F.col("own").alias("j"))
+        a, b = (side.join(sides, "doc_id").select("node", "i", "j", F.struct(*sides.columns).alias(n)) for side, n in ((left, "a"), (right, "b")))
+        pairs = a.join(b, ["node", "i", "j"]).where(_worth_a_look(F.col("a"), F.col("b"), threshold)).select(
+            F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
         pairs = written(pairs.distinct())
         found = pairs if found is None else found.union(pairs)
         crowded = written(nodes.where(F.col("outside") > BLOCK).select("node"))
