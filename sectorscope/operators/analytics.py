@@ -65,7 +65,7 @@ def near_duplicate_pairs(
     )
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of an undirected graph by min-label propagation with pointer jumping.
 
     ``nodes`` has ``name``; ``edges`` has ``src, dst``. Every node ends with ``component``, the
@@ -76,7 +76,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     labels = nodes.select("name", F.col("name").alias("component")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         pulled = both.join(labels.withColumnRenamed("name", "src"), "src").select(F.col("dst").alias("name"), "component")
         step = labels.unionByName(pulled).groupBy("name").agg(F.min("component").alias("component"))
         hop = step.alias("x").join(step.alias("y"), F.col("x.component") == F.col("y.name"), "left").select(
@@ -86,8 +86,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         changed = nxt.join(labels.withColumnRenamed("component", "old"), "name").where(F.col("component") != F.col("old")).limit(1).count()
         labels = nxt
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def mention_components(spark: SparkSession, relevant: DataFrame) -> DataFrame:

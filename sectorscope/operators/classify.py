@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sectorscope.operators.labels import coerce_labels, reply_array
 from sectorscope.operators.rules import rule_reply
 from sectorscope.session import ship_library
+from sectorscope.sources.store import shared
 
 Classifier = Callable[[list[str]], str]
 
@@ -34,12 +35,18 @@ def _call_batches(classifier: Classifier):
     return run
 
 
-def classify_pluggable(batches: DataFrame, classifier: Classifier = rule_reply) -> DataFrame:
+def classify_pluggable(batches: DataFrame, classifier: Classifier = rule_reply, tasks: int | None = None) -> DataFrame:
     """Label every title of every batch; a failed call or unusable reply labels each title of the
-    batch as a relevant ``Tese`` with ``label_fallback`` set."""
+    batch as a relevant ``Tese`` with ``label_fallback`` set.
+
+    Calls are spread over ``tasks`` tasks, four for each core by default. Replies are kept in the checkpoint
+    folder, so reading the labels again doesn't call the classifier again.
+    """
+    tasks = tasks or 4 * batches.sparkSession.sparkContext.defaultParallelism
     ship_library(batches.sparkSession)
     schema = "sector_id string, batch_no bigint, titles array<string>, reply string"
-    replied = batches.select("sector_id", "batch_no", "titles").mapInPandas(_call_batches(classifier), schema)
+    spread = batches.select("sector_id", "batch_no", "titles").repartition(tasks)
+    replied = shared(spread.mapInPandas(_call_batches(classifier), schema))
     parsed = replied.select("sector_id", "batch_no", "titles", reply_array(F.col("reply")).alias("_arr"))
     aligned = parsed.select(
         "sector_id", "batch_no", "_arr", F.posexplode("titles").alias("pos", "title")

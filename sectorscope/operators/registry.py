@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.dates import MONTHS_PT, as_date, month_abbrev
 from sectorscope.functions.rounding import half_even_ratio
+from sectorscope.functions.text import unicode_trim
 from sectorscope.sources.registry import parse_capital
 from sectorscope.sources.tables import broadcast_bounded
 
@@ -107,7 +108,7 @@ def sector_totals(flows: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def size_class(porte) -> F.Column:
-    key = F.lower(F.trim(porte if not isinstance(porte, str) else F.col(porte)))
+    key = F.lower(unicode_trim(porte if not isinstance(porte, str) else F.col(porte)))
     mapping = F.create_map(*[F.lit(x) for kv in SIZE_CLASSES.items() for x in kv])
     return F.coalesce(F.try_element_at(mapping, key), F.lit("DEMAIS"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope import DEFAULT_AS_OF
+from sectorscope.functions.dates import as_date
 from sectorscope.operators import articles as A
 from sectorscope.operators import ingest as I
 from sectorscope.session import run_folder, use_utc
@@ -60,8 +61,9 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_coverage(_read(spark, root, "api_responses"))
 
 
-def backfill_resume_plan(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
-    """Slices of the run at ``now`` still to fetch after a stopped backfill, with attempts so far."""
+def backfill_resume_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Slices still to fetch after a stopped backfill, with attempts so far; runs start at 06:00 of ``as_of``."""
+    now = f"{as_date(as_of)} 06:00:00"
     return I.backfill_resume_plan(_sectors(spark, root), _read(spark, root, "api_responses"), now)
 
 

@@ -2,7 +2,7 @@
 
 Each job writes its tables into a run folder below the shared checkpoint root (see
 :mod:`sectorscope.session`); the run folder is keyed by the run date and input folder, so a job
-restarted after a stop reuses what it already committed and produces the same outputs.
+run again after new input has landed writes new versions of all its outputs.
 """
 
 from __future__ import annotations
@@ -31,15 +31,13 @@ from sectorscope.sources.tables import broadcast_bounded, read_table
 API_ARRIVAL = ("fetched_at", "response_id", "pos")
 
 
-def run_key(root: str, as_of) -> str:
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{as_date(as_of).isoformat()}-{digest}"
+def input_key(root: str) -> str:
+    """A short name for an input folder."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def run_key(root: str, as_of) -> str:
+    return f"{as_date(as_of).isoformat()}-{input_key(root)}"
 
 
 def api_articles(spark: SparkSession, root: str, as_of) -> DataFrame:
@@ -53,12 +51,9 @@ def api_articles(spark: SparkSession, root: str, as_of) -> DataFrame:
 
 def write_report(spark: SparkSession, rows: DataFrame, root: str, as_of, folder: str) -> str:
     """Write the report document for ``rows`` (one per sector) with meta derived from the blocks."""
-    target = f"{folder}/document"
-    if not _exists(spark, f"{target}/report.json"):
-        fonte = G.snapshot_provenance(spark, root).select("fonte").scalar()
-        meta = spark.range(1).select(*P.meta_row(as_of, fonte))
-        RS.write_document(spark, RS.report_document(rows, P.meta_json(meta)), target)
-    return f"{target}/report.json"
+    fonte = G.snapshot_provenance(spark, root).select("fonte").scalar()
+    meta = spark.range(1).select(*P.meta_row(as_of, fonte))
+    return RS.write_document(spark, RS.report_document(rows, P.meta_json(meta)), f"{folder}/document")
 
 
 def news_backfill_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
@@ -143,9 +138,8 @@ def report_publish_job(spark: SparkSession, root: str, out: str | None = None) -
     )
     vid = record.first()["version_id"]
     name = f"report-{vid}.json"
-    if not _exists(spark, f"{folder}/document/{name}"):
-        meta = newest.select(F.to_json(F.try_variant_get("doc", "$.meta", "variant"))).scalar()
-        RS.write_document(spark, RS.report_document(RS.sectors_of(newest.drop("age")), meta), f"{folder}/document", name)
+    meta = newest.select(F.to_json(F.try_variant_get("doc", "$.meta", "variant"))).scalar()
+    RS.write_document(spark, RS.report_document(RS.sectors_of(newest.drop("age")), meta), f"{folder}/document", name)
     return decision
 
 

@@ -1,7 +1,7 @@
 """Streaming queries: the news figures kept current as article files land.
 
-All of them share one refresh per input folder and run date (a run folder below the checkpoint
-root); calling any of them first processes whatever files are new, then reads the result.
+All of them share one refresh per input folder, whatever the session and the run date; calling any of
+them first processes whatever files are new, then reads the figures for the run date.
 """
 
 from __future__ import annotations
@@ -22,50 +22,50 @@ def feed_source(root: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, source: str | None = None, folder: str | None = None) -> tuple[str, DataFrame]:
+def refresh(spark: SparkSession, root: str, source: str | None = None, folder: str | None = None) -> tuple[str, DataFrame]:
     """Run the incremental refresh over new files; returns the run folder and the label table."""
-    from sectorscope.plans.jobs import run_key
+    from sectorscope.plans.jobs import input_key
 
     use_utc(spark)
-    folder = folder or run_folder(spark, "news_stream", run_key(root, as_of))
+    folder = folder or run_folder(spark, "news_stream", input_key(root))
     labels = commit_and_read(spark, L.best_labels(L.label_rows(read_table(spark, root, "classifier_replies"))), f"{folder}/labels")
-    S.run_refresh(spark, source or feed_source(root), folder, as_of, labels.drop("label_fallback"))
+    S.run_refresh(spark, source or feed_source(root), folder, labels.drop("label_fallback"))
     return folder, labels
 
 
 def stream_headline_dedup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One article per sector, title key and bucket, deduplicated as files arrive."""
-    folder, _ = refresh(spark, root, as_of)
-    return S.survivors(spark, folder).select("sector_id", "title_key", "bucket", "article_id")
+    folder, _ = refresh(spark, root)
+    return S.survivors(spark, folder, as_of).select("sector_id", "title_key", "bucket", "article_id")
 
 
 def stream_daily_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-sector daily counts of deduplicated articles, kept current per micro-batch."""
-    folder, _ = refresh(spark, root, as_of)
-    return S.daily_counts(spark, folder)
+    folder, _ = refresh(spark, root)
+    return S.daily_counts(spark, folder, as_of)
 
 
 def stream_event_mix(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per-sector event-type mix of relevant deduplicated articles, kept current."""
-    folder, _ = refresh(spark, root, as_of)
-    return S.event_mix(spark, folder)
+    folder, labels = refresh(spark, root)
+    return S.event_mix(spark, folder, as_of, labels.drop("label_fallback"))
 
 
 def stream_latest_feed(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 8) -> DataFrame:
     """Each sector's eight newest relevant articles, kept current."""
-    folder, labels = refresh(spark, root, as_of)
-    feed = S.latest_feed(spark, folder, labels.drop("label_fallback"), k)
+    folder, labels = refresh(spark, root)
+    feed = S.latest_feed(spark, folder, as_of, labels.drop("label_fallback"), k)
     return feed.select("sector_id", "rank", "article_id", "date_txt", "title", "tipo")
 
 
 def stream_momentum(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """News momentum per configured sector from the streamed daily counts."""
-    folder, _ = refresh(spark, root, as_of)
+    folder, _ = refresh(spark, root)
     return S.momentum(spark, folder, broadcast_bounded(read_table(spark, root, "sector_config")), as_of)
 
 
 def news_stream_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Scheduled refresh: process new article files, then report daily counts of configured sectors."""
-    folder, _ = refresh(spark, root, as_of)
+    folder, _ = refresh(spark, root)
     sectors = broadcast_bounded(read_table(spark, root, "sector_config").select("sector_id"))
-    return S.daily_counts(spark, folder).join(sectors, "sector_id", "left_semi")
+    return S.daily_counts(spark, folder, as_of).join(sectors, "sector_id", "left_semi")

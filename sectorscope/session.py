@@ -49,14 +49,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def output_root(spark: SparkSession) -> str:
+    """The shared folder for job outputs and streaming state, the same in every session.
+
+    It is ``spark.sectorscope.output.dir`` if the session sets it, else the configured checkpoint folder. The
+    checkpoint folder that Spark reports has a new random name in each session, so the folder above is used.
+    """
+    chosen = spark.conf.get("spark.sectorscope.output.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (chosen or checkpoint_root(spark).rstrip("/").rpartition("/")[0]).rstrip("/")
+
+
 def run_folder(spark: SparkSession, job: str, run_key: str | None = None) -> str:
-    """A folder for one job run below the checkpoint root.
+    """A folder for one job below the output root.
 
-    With a ``run_key`` the folder is stable, so a restarted run finds the tables it already
-    committed; without one every call gets a fresh folder.
+    With a ``run_key`` the folder is the same in every session, so a later run finds the tables and the
+    streaming state that earlier ones left; without one every call gets a fresh folder.
     """
     key = run_key or uuid.uuid4().hex
-    return f"{checkpoint_root(spark).rstrip('/')}/sectorscope/{job}/{key}"
+    return f"{output_root(spark)}/sectorscope/{job}/{key}"
 
 
 _SHIPPED: set[str] = set()

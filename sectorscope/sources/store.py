@@ -1,8 +1,8 @@
 """Committed job outputs.
 
 Each table of a run is written by Spark into a fresh ``attempt-*`` folder; Spark's own commit
-protocol adds ``_SUCCESS`` only when every task has finished. A restarted run reuses a committed
-attempt instead of recomputing it, and nothing written by an earlier run is ever deleted.
+protocol adds ``_SUCCESS`` only when every task has finished. Every run writes a new attempt, so new
+input always shows; readers take the newest committed one, and nothing of an earlier run is deleted.
 """
 
 from __future__ import annotations
@@ -38,22 +38,13 @@ def committed_attempt(spark: SparkSession, table: str) -> str | None:
     return done[-1][1] if done else None
 
 
-def _attempt_name() -> str:
+def attempt_name() -> str:
     return f"attempt-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_table(
-    spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, replace: bool = False
-) -> str:
-    """Write ``df`` as Parquet under ``table`` and return the committed path.
-
-    By default an existing committed attempt is reused (a restarted run skips finished work);
-    with ``replace`` a new version is written and becomes the current one.
-    """
-    existing = committed_attempt(spark, table)
-    if existing and not replace:
-        return existing
-    path = f"{table.rstrip('/')}/{_attempt_name()}"
+def commit_table(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of ``table``, which becomes the current one once complete."""
+    path = f"{table.rstrip('/')}/{attempt_name()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,12 +59,10 @@ def read_committed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def commit_and_read(
-    spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None, replace: bool = False
-) -> DataFrame:
+def commit_and_read(spark: SparkSession, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Commit ``df`` and return it read back: downstream steps start from the written table, which
     cuts the lineage and survives the loss of executors."""
-    return spark.read.parquet(commit_table(spark, df, table, partition_by, replace))
+    return spark.read.parquet(commit_table(spark, df, table, partition_by))
 
 
 def upsert(spark: SparkSession, updates: DataFrame, table: str, keys: list[str]) -> DataFrame:
@@ -85,7 +74,7 @@ def upsert(spark: SparkSession, updates: DataFrame, table: str, keys: list[str])
     if current is not None:
         old = spark.read.parquet(current).select(*updates.columns)
         merged = old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    return commit_and_read(spark, merged, table, replace=True)
+    return commit_and_read(spark, merged, table)
 
 
 def shared(df: DataFrame) -> DataFrame:

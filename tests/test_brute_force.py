@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from sectorscope.sources.reports import newest_document
 from sectorscope.plans import ingest, loads, news, report
 from sectorscope.sources.tables import read_table
 
@@ -286,6 +287,5 @@ def test_news_backfill_job_matches_python(spark, folder, scratch):
         expect[s] = (c30, avg, h / 100, "up" if h > 10 else "down" if h < -10 else "flat")
     got = {r["sector_id"]: (r["count30"], r["avg90"], r["momentum"], r["trend"]) for r in jobs.news_backfill_job(spark, root, out=scratch).collect()}
     assert got == expect
-    assert os.path.exists(os.path.join(scratch, "document", "report.json"))
-    doc = json.load(open(os.path.join(scratch, "document", "report.json"), encoding="utf-8"))
+    doc = json.load(open(newest_document(spark, f"{scratch}/document").removeprefix("file:"), encoding="utf-8"))
     assert sorted(s["id"] for s in doc["setores"]) == sorted(expect)

@@ -11,6 +11,9 @@ from sectorscope.sources.tables import read_table
 from sectorscope.streaming import news as S
 
 
+DAY = "2026-07-20"
+
+
 def _split(spark, root, folder, parts):
     """Write the article table as ``parts`` files in arrival order (a landing folder)."""
     arts = read_table(spark, root, "news_articles")
@@ -28,26 +31,34 @@ def test_restarted_stream_equals_batch(spark, odd, scratch, tmp_path):
     labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
     files = sorted(os.listdir(landing))
     first = os.path.join(landing, "{" + ",".join(files[:2]) + "}")
-    S.run_refresh(spark, first + "/*.parquet", scratch, "2026-07-20", labels, max_files_per_trigger=1)
+    S.run_refresh(spark, first + "/*.parquet", scratch, labels, max_files_per_trigger=1)
     everything = os.path.join(landing, "*", "*.parquet")
-    S.run_refresh(spark, everything, scratch, "2026-07-20", labels, max_files_per_trigger=1)
-    S.run_refresh(spark, everything, scratch, "2026-07-20", labels, max_files_per_trigger=1)
+    S.run_refresh(spark, everything, scratch, labels, max_files_per_trigger=1)
+    S.run_refresh(spark, everything, scratch, labels, max_files_per_trigger=1)
 
     batch_dedup = A.dedup_articles(read_table(spark, odd, "news_articles"), "2026-07-20")
-    assert sorted(map(tuple, S.daily_counts(spark, scratch).collect())) == sorted(map(tuple, C.daily_counts(batch_dedup).collect()))
+    assert sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect())) == sorted(map(tuple, C.daily_counts(batch_dedup).collect()))
     relevant = L.relevant_articles(batch_dedup, L.label_rows(read_table(spark, odd, "classifier_replies")))
-    assert sorted(map(tuple, S.event_mix(spark, scratch).collect())) == sorted(map(tuple, C.event_mix(relevant).collect()))
-    survivors = S.survivors(spark, scratch).select("article_id")
+    assert sorted(map(tuple, S.event_mix(spark, scratch, DAY, labels).collect())) == sorted(map(tuple, C.event_mix(relevant).collect()))
+    survivors = S.survivors(spark, scratch, DAY).select("article_id")
     assert sorted(survivors.collect()) == sorted(batch_dedup.select("article_id").collect())
 
 
 def test_replayed_batch_changes_nothing(spark, odd, scratch):
     labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
-    batch = S.keyed(read_table(spark, odd, "news_articles"), "2026-07-20")
+    batch = read_table(spark, odd, "news_articles")
     S.merge_batch(spark, batch, 0, scratch, labels)
-    before = sorted(map(tuple, S.daily_counts(spark, scratch).collect()))
+    before = sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect()))
+    mix = sorted(map(tuple, S.event_mix(spark, scratch, DAY, labels).collect()))
     S.merge_batch(spark, batch, 0, scratch, labels)
-    assert sorted(map(tuple, S.daily_counts(spark, scratch).collect())) == before
-    assert sorted(map(tuple, S.event_mix(spark, scratch).collect())) == sorted(
-        map(tuple, S.event_mix(spark, scratch).collect())
-    )
+    assert sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect())) == before
+    assert sorted(map(tuple, S.event_mix(spark, scratch, DAY, labels).collect())) == mix
+
+
+def test_a_later_run_date_needs_no_second_pass(spark, odd, scratch):
+    labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
+    articles = read_table(spark, odd, "news_articles")
+    S.merge_batch(spark, articles, 0, scratch, labels)
+    for day in ("2026-07-20", "2026-07-27"):
+        expected = C.daily_counts(A.dedup_articles(articles, day)).collect()
+        assert sorted(map(tuple, S.daily_counts(spark, scratch, day).collect())) == sorted(map(tuple, expected))
