@@ -166,3 +166,35 @@ def news_block(relevant: DataFrame, sectors: DataFrame, as_of, grain: DataFrame
             F.coalesce(F.col("eventos"), empty).alias("eventos"),
         )
     )
+
+
+def source_concentration(dedup: DataFrame, sectors: DataFrame, as_of, k: int = 3) -> DataFrame:
+    """Share of each sector's deduplicated articles that its largest sources supply, overall and in the
+    30 days before ``as_of``. Sources are compared without case; an empty one counts as an article only."""
+    a = as_date(as_of)
+    recent = (F.col("day") >= F.lit(a - dt.timedelta(days=30))) & (F.col("day") < F.lit(a))
+    by_source = dedup.groupBy("sector_id", F.lower("source").alias("src")).agg(
+        F.count("*").alias("n"), F.count_if(recent).alias("n30")
+    )
+    named = F.col("src") != ""
+    # The smallest of (-n, source): the most articles, then the first source in code point order.
+    largest = [
+        F.min(F.when(named & (F.col(n) > 0), F.struct((-F.col(n)).alias("minus"), "src"))).alias(f"top_{n}") for n in ("n", "n30")
+    ]
+    totals = by_source.groupBy("sector_id").agg(
+        F.sum("n").alias("articles"), F.count_if(named).alias("sources"), F.sum("n30").alias("count30"), *largest
+    )
+    place = F.row_number().over(Window.partitionBy("sector_id").orderBy(F.col("n").desc(), "src"))
+    first_k = by_source.where(named).withColumn("place", place).where(F.col("place") <= k).groupBy("sector_id").agg(F.sum("n").alias("topk"))
+    joined = sectors.select("sector_id").join(totals, "sector_id", "left").join(first_k, "sector_id", "left")
+
+    def share(part, whole):
+        return F.coalesce(part / F.when(F.col(whole) > 0, F.col(whole)), F.lit(0.0))
+
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "sector_id", F.coalesce("articles", zero).alias("articles"), F.coalesce("sources", zero).alias("sources"),
+        F.col("top_n.src").alias("top_source"), share(-F.col("top_n.minus"), "articles").alias("top_share"),
+        share(F.col("topk"), "articles").alias("topk_share"), F.coalesce("count30", zero).alias("count30"),
+        F.col("top_n30.src").alias("top_source30"), share(-F.col("top_n30.minus"), "count30").alias("top_share30"),
+    )

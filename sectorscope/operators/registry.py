@@ -288,3 +288,11 @@ def capital_quantiles(grain: DataFrame, companies: DataFrame, buckets: DataFrame
         "sector_id", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
     )
+
+
+def state_mix(matched: DataFrame) -> DataFrame:
+    """Active establishments per sector and state, with the state's share and rank in the sector."""
+    counts = matched.where(F.col("situacao_cadastral") == ACTIVE).groupBy("sector_id", "uf").agg(F.count("*").alias("ativas"))
+    sector = Window.partitionBy("sector_id")
+    rank = F.row_number().over(sector.orderBy(F.col("ativas").desc(), "uf")).cast("int")
+    return counts.select("sector_id", "uf", "ativas", (F.col("ativas") / F.sum("ativas").over(sector)).alias("share"), rank.alias("rank"))

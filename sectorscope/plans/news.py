@@ -126,3 +126,8 @@ def label_fallback_rate(spark: SparkSession, root: str) -> DataFrame:
 def classify_batches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, size: int = 20) -> DataFrame:
     """Deduplicated titles per sector in arrival order, in numbered batches of ``size``."""
     return L.classify_batches(deduplicated(spark, root, as_of, ["title"]), size)
+
+
+def source_concentration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    """How much of each sector's news comes from its largest sources; one site can drive momentum."""
+    return C.source_concentration(deduplicated(spark, root, as_of, ["day", "source"]), _sectors(spark, root), as_of, k)

@@ -171,3 +171,11 @@ def approx_company_reach(spark: SparkSession, root: str) -> DataFrame:
 def capital_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of capital over each sector's active branches."""
     return R.capital_quantiles(grain(spark, root), newest_companies(spark, root), _buckets(spark, root))
+
+
+def registry_state_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Where each sector's active establishments are, by state."""
+    est = _est(spark, root)
+    newest = S.at_snapshot(est, S.newest_snapshot(est))
+    active = newest.select("uf", "situacao_cadastral", S.cnae7(F.col("cnae_fiscal_principal")).alias("cnae7"))
+    return R.state_mix(R.match_buckets(active, _buckets(spark, root)))
