@@ -47,7 +47,7 @@ def number_rows(rows: DataFrame, shard: str, key: str, out: str) -> DataFrame:
     """
     shards = max(1, rows.select(shard).distinct().count())
     blocks = 1 + rows.count() // (shards * ROWS_PER_BLOCK)
-    # The row's place among rows with its key spreads a key that repeats very often.
+    # The row number spreads a key that repeats very often over all blocks.
     cut = rows.withColumn("_block", F.pmod(F.xxhash64(F.lit(7), key, F.monotonically_increasing_id()), F.lit(blocks)))
     cut = written(cut) if blocks > 1 else cut.withColumn("_block", F.lit(0).cast("long"))
     sizes = cut.groupBy(shard, "_block").agg(F.count("*").alias("_size"))
