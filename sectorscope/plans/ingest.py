@@ -15,7 +15,7 @@ from sectorscope.session import run_folder, use_utc
 from sectorscope.sources.responses import article_payload_scan as scan_payload
 from sectorscope.sources.responses import response_rejections
 from sectorscope.sources.store import commit_table
-from sectorscope.sources.tables import broadcast_bounded, collect_bounded, read_table
+from sectorscope.sources.tables import broadcast_bounded, read_table
 
 DEFAULT_NOW = "2026-07-20 06:00:00"
 
@@ -94,19 +94,13 @@ def archive_filter(
     return I.archive_filter(archive_scan(spark, root, as_of), terms, sources).select("record_id", "sector_id")
 
 
-def keyword_terms(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Each configured sector's keywords as archive terms (a small, bounded configuration table)."""
-    return {r["sector_id"]: list(r["keywords"] or []) for r in collect_bounded(_read(spark, root, "sector_config"))}
-
-
-def gap_fill(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sources=None, terms=None) -> DataFrame:
-    terms = keyword_terms(spark, root) if terms is None else terms
+def gap_fill(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sources=None, terms=I.ARCHIVE_TERMS) -> DataFrame:
     filtered = I.archive_filter(archive_scan(spark, root, as_of), terms, sources)
     return I.archive_gap_fill(_sectors(spark, root), _read(spark, root, "api_responses"), filtered)
 
 
 def archive_gap_fill_job(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sources=None, terms=None, out: str | None = None
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, sources=None, terms=I.ARCHIVE_TERMS, out: str | None = None
 ) -> DataFrame:
     """Fill slices the API left empty with matching archive articles, deduplicated by URL slug.
 

@@ -17,18 +17,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def collect_bounded(df: DataFrame, max_rows: int = 10_000) -> list:
-    """Collect a configuration table, refusing to if it is larger than ``max_rows``.
-
-    Only small, fixed tables (sector lists, rule tables) are brought to the Spark driver, where they
-    become column expressions; anything larger raises instead of flooding the Spark driver.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
-
-
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from sectorscope.operators import ingest as I
+from sectorscope.plans import ingest as plans
 from sectorscope.sources.responses import article_payload_scan, response_rejections
 from sectorscope.sources.schemas import SCHEMAS
 
@@ -90,3 +91,34 @@ def test_uncapped_ranks_equal_a_plain_window(spark):
         "rank", F.row_number().over(Window.partitionBy("sector_id", "k").orderBy("t", "article_id"))
     )
     assert got == {r["article_id"]: (r["k"], r["rank"]) for r in plain.collect()}
+
+
+def test_archive_records_fill_only_empty_slices(spark, tmp_path, scratch):
+    # Made-up responses and archive records; the first slice failed, the second has an article.
+    def at(day):
+        return dt.datetime(2026, 7, day, tzinfo=dt.timezone.utc)
+
+    story = {"title": "Rede abre hospital", "seendate": "20260709T100000Z", "domain": "api.example", "url": "u"}
+    landed = [
+        (1, "saude", at(1), at(8), at(20), 500, "down"),
+        (2, "saude", at(8), at(15), at(20), 200, json.dumps({"articles": [story]})),
+        (3, "outro", at(1), at(8), at(20), 500, "down"),
+    ]
+    records = [
+        ("a", 1, "https://x.example/n/Rede-compra-clinica", "HEALTH_CARE"),
+        ("b", 7, "https://y.example/rede-compra-clinica", "HEALTH_CARE"),
+        ("c", 8, "https://x.example/fora-da-lacuna", "HEALTH_CARE"),
+        ("d", 7, "https://x.example/rede-abre-hospital", "HEALTH_CARE"),
+        ("e", 3, "https://x.example/outro-tema", "SPORTS"),
+        ("f", 3, None, "HEALTH_CARE"),
+    ]
+    archive = [(i, at(day).date(), "x.example", url, themes, None, None) for i, day, url, themes in records]
+    for name, rows in (("api_responses", landed), ("news_archive", archive)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    sectors(spark, ["saude"]).write.parquet(str(tmp_path / "sector_config.parquet"))
+    filled = plans.archive_gap_fill_job(spark, str(tmp_path), out=scratch).where("url is not null").collect()
+    assert sorted((r["record_id"], r["title"]) for r in filled) == [("a", "rede compra clinica"), ("d", "rede abre hospital")]
+    marked = spark.read.parquet(f"{scratch}/articles_with_archive/*").where("url is not null")
+    assert sorted(r["origin"] for r in marked.collect()) == ["api", "archive", "archive"]
+    union = {(r["title_key"], r["origin"]) for r in plans.archive_union(spark, str(tmp_path)).where("url is not null").collect()}
+    assert ("redecompraclinica", "archive") in union and ("redeabrehospital", "api") in union
