@@ -3,6 +3,9 @@
 Each job writes its tables into a run folder below the shared checkpoint root (see
 :mod:`sectorscope.session`); the run folder is keyed by the run date and input folder, so a job
 run again after new input has landed writes new versions of all its outputs.
+
+The news and the registry job share one report: each merges its half into the newest one, be it landed
+or written by the other job, so that after both have run, in either order, it holds both fresh halves.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from sectorscope.plans.report import require_report
 from sectorscope.session import run_folder, use_utc
 from sectorscope.sources import reports as RS
 from sectorscope.sources.responses import article_payload_scan, response_rejections
-from sectorscope.sources.store import commit_and_read, commit_table
+from sectorscope.sources.store import commit_and_read, commit_table, committed_attempt
 from sectorscope.sources.tables import broadcast_bounded, read_table
 
 API_ARRIVAL = ("fetched_at", "response_id", "pos")
@@ -49,10 +52,35 @@ def api_articles(spark: SparkSession, root: str, as_of) -> DataFrame:
     return A.headline_dedup(keyed, order=API_ARRIVAL)
 
 
-def write_report(spark: SparkSession, rows: DataFrame, root: str, as_of, folder: str) -> str:
+def report_table(spark: SparkSession, root: str, out: str | None) -> str:
+    """Where the jobs of one input folder keep the report they share: below ``out``, if given."""
+    return f"{out or run_folder(spark, 'report', input_key(root))}/report_rows"
+
+
+def current_report(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The newest report, one row per sector: the one the jobs last merged, unless a readable version
+    newer than the one it was built on has landed since."""
+    versions = read_table(spark, root, "report_versions")
+    landed = RS.report_read(versions)
+    path = committed_attempt(spark, table)
+    if path is None:
+        return landed
+    merged = spark.read.parquet(path)
+    built_on = merged.agg(F.max("version_id")).first()[0]
+    newest = RS.newest_versions(versions, 1).select("version_id").first()
+    return merged if newest is None or (built_on is not None and newest[0] <= built_on) else landed
+
+
+def save_report(spark: SparkSession, merged: DataFrame, old: DataFrame, table: str, as_of, folder: str) -> None:
+    """Make ``merged`` the jobs' newest report, built on the version of ``old``, and write its document."""
+    built_on = old.agg(F.max("version_id")).scalar()
+    rows = commit_and_read(spark, merged.select(*P.REPORT_ROW, built_on.alias("version_id")), table)
+    write_report(spark, rows, as_of, folder)
+
+
+def write_report(spark: SparkSession, rows: DataFrame, as_of, folder: str) -> str:
     """Write the report document for ``rows`` (one per sector) with meta derived from the blocks."""
-    fonte = G.snapshot_provenance(spark, root).select("fonte").scalar()
-    meta = spark.range(1).select(*P.meta_row(as_of, fonte))
+    meta = spark.range(1).select(*P.meta_row(as_of, P.registry_source(rows)))
     return RS.write_document(spark, RS.report_document(rows, P.meta_json(meta)), f"{folder}/document")
 
 
@@ -82,10 +110,9 @@ def news_backfill_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
     feed = commit_and_read(spark, C.latest_feed(relevant, arrival=API_ARRIVAL), f"{folder}/feed")
 
     news = P.news_json(C.news_block(relevant, sectors, as_of))
-    old = RS.report_read(read_table(spark, root, "report_versions"))
-    merged = P.merge_news(config, news, P.feed_json(feed, sectors), old)
-    rows = commit_and_read(spark, merged.select(*P.REPORT_ROW), f"{folder}/report_rows")
-    write_report(spark, rows, root, as_of, folder)
+    table = report_table(spark, root, out)
+    old = current_report(spark, root, table)
+    save_report(spark, P.merge_news(config, news, P.feed_json(feed, sectors), old), old, table, as_of, folder)
     return C.news_momentum(relevant, sectors, as_of)
 
 
@@ -98,7 +125,8 @@ def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, o
     """
     use_utc(spark)
     folder = out or run_folder(spark, "structure_refresh", run_key(root, as_of))
-    report = require_report(RS.report_read(read_table(spark, root, "report_versions")))
+    table = report_table(spark, root, out)
+    report = require_report(current_report(spark, root, table))
 
     parts = G.structure_parts(spark, root, as_of)
     flows = commit_and_read(spark, parts["flows"], f"{folder}/bucket_flows")
@@ -108,10 +136,8 @@ def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, o
         f"{folder}/structure_block",
     )
     structure = P.structure_json(block)
-    merged = P.merge_structure(report.drop("version_id"), structure)
-    rows = commit_and_read(spark, merged.select(*P.REPORT_ROW), f"{folder}/report_rows")
     commit_table(spark, P.skipped_sectors(report, structure), f"{folder}/skipped_sectors")
-    write_report(spark, rows, root, as_of, folder)
+    save_report(spark, P.merge_structure(report.drop("version_id"), structure), report, table, as_of, folder)
     porte = F.col("porte")
     return block.select(
         "sector_id", "fonte", "ativas", "aberturas12m", "baixas12m", "capital_medio",
@@ -162,5 +188,5 @@ def sector_report_rows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
     nested = nested.join(structure, "sector_id", "left").withColumn(
         "estrutura", F.coalesce("new_estrutura", "estrutura")
     )
-    write_report(spark, nested.select(*P.REPORT_ROW), root, as_of, folder)
+    write_report(spark, commit_and_read(spark, nested.select(*P.REPORT_ROW), f"{folder}/nested_rows"), as_of, folder)
     return rows

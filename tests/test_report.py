@@ -130,5 +130,5 @@ def test_publish_writes_only_when_something_changed(spark, scratch, tmp_path):
     versions(spark, [json.dumps(DOC), json.dumps(changed)]).write.parquet(str(folder2 / "report_versions.parquet"))
     out = jobs.report_publish_job(spark, str(folder2), out=scratch)
     assert out.where(F.col("published")).count() == out.count() == 2
-    written = json.loads(open(f"{scratch}/document/report-2.json", encoding="utf-8").read())
+    written = json.loads(open(RS.newest_document(spark, f"{scratch}/document", "report-2.json").removeprefix("file:"), encoding="utf-8").read())
     assert [s["id"] for s in written["setores"]] == ["saude"]
