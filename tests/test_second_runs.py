@@ -76,3 +76,50 @@ def test_each_batch_is_classified_once(spark, scratch):
     assert labels.count() == len(labels.collect()) == 40
     calls = open(f"{scratch}/calls").read().split("\n")[:-1]
     assert len(calls) == 40 and len({c.split()[0] for c in calls}) > 1
+
+
+def test_both_jobs_fill_one_report(spark, small, tmp_path, scratch):
+    documents = []
+    for order in ((jobs.news_backfill_job, jobs.structure_refresh_job), (jobs.structure_refresh_job, jobs.news_backfill_job)):
+        out = f"{scratch}/{len(documents)}"
+        for job in order:
+            job(spark, small, out=out)
+        documents.append(json.load(open(newest_document(spark, f"{out}/document").removeprefix("file:"), encoding="utf-8")))
+    assert documents[0] == documents[1]
+    old = {r["sector_id"]: r for r in report.report_read(spark, small).collect()}
+    fresh = {r["sector_id"]: r["ativas"] for r in jobs.structure_refresh_job(spark, small, out=f"{scratch}/2").collect()}
+    news = {r["sector_id"]: r["count30"] for r in jobs.news_backfill_job(spark, small, out=f"{scratch}/3").collect()}
+    for sector in documents[0]["setores"]:
+        name = sector["id"]
+        assert sector["news"]["count"] == news[name]
+        if name in old:
+            assert sector["teses"] == json.loads(old[name]["teses"] or "null") or old[name]["teses"] is None
+            assert name not in fresh or sector["estrutura"]["ativas"] == fresh[name]
+
+
+def test_a_landed_version_replaces_the_merged_report(spark, small, tmp_path, scratch):
+    versions = read_table(spark, small, "report_versions")
+    for last in (2, 8):
+        folder = tmp_path / str(last)
+        folder.mkdir()
+        landing(spark, small, str(folder), report_versions=versions.where(F.col("version_id") <= last))
+        before = jobs.current_report(spark, str(folder), f"{scratch}/report_rows")
+        assert sorted(before.collect()) == sorted(report.report_read(spark, str(folder)).collect())
+        jobs.structure_refresh_job(spark, str(folder), out=scratch)
+
+
+def test_only_new_snapshots_are_loaded(spark, small, tmp_path, scratch):
+    est = read_table(spark, small, "establishments")
+    first = est.agg(F.min("data")).first()[0]
+    whole = sorted(map(str, loads.registry_snapshot_load(spark, small, out=f"{scratch}/whole").collect()))
+    landing(spark, small, str(tmp_path), establishments=est.where(F.col("data") == first))
+    loads.registry_snapshot_load(spark, str(tmp_path), out=scratch)
+    loads.registry_current_upsert(spark, str(tmp_path), out=f"{scratch}/state")
+    est.write.mode("overwrite").parquet(str(tmp_path / "establishments.parquet"))
+    for _ in range(2):
+        assert sorted(map(str, loads.registry_snapshot_load(spark, str(tmp_path), out=scratch).collect())) == whole
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/establishments")
+    assert written.count() == len(whole)
+    steps = loads.registry_current_upsert(spark, str(tmp_path), out=f"{scratch}/state")
+    at_once = loads.registry_current_upsert(spark, small, out=f"{scratch}/at_once")
+    assert sorted(map(str, steps.collect())) == sorted(map(str, at_once.collect()))
