@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.functions.text import words_text
 from sectorscope.session import checkpoint_root
+from sectorscope.sources.store import shared
 
 
 def source_reach(articles: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -17,51 +18,67 @@ def source_reach(articles: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def minhash_signature(tokens, n_hashes: int):
-    """MinHash signature of a token set: for each seeded hash, the smallest hash of any token."""
-    return F.array(*[F.array_min(F.transform(tokens, lambda t, i=i: F.xxhash64(t, F.lit(i)))) for i in range(n_hashes)])
+def token_subsets(tokens: Column, size: int) -> Column:
+    """Hashes of all subsets of ``size`` tokens, each in the array's order; of all tokens if there are fewer."""
+    n = F.size(tokens)
 
+    def extend(chosen: list[Column], start: Column) -> Column:
+        left = size - len(chosen)
+        last = F.sequence(start, n - left)
+        if left == 1:
+            return F.transform(last, lambda i: F.xxhash64(F.array(*chosen, F.get(tokens, i))))
+        return F.flatten(F.transform(last, lambda i: extend([*chosen, F.get(tokens, i)], i + 1)))
 
-def near_duplicate_pairs(
-    articles: DataFrame, threshold: float = 0.8, bands: int = 8, rows_per_band: int = 3
-) -> DataFrame:
-    """Headline pairs of one sector and week whose word sets have Jaccard similarity of at least
+    return F.when(n >= size, extend([], F.lit(0))).otherwise(F.array(F.xxhash64(tokens)))
+
+
+def near_duplicate_pairs(articles: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Headlines of one sector and week whose word sets have a Jaccard similarity of at least
     ``threshold`` while their exact duplicate keys differ.
 
-    Candidates come from MinHash banding: headlines whose band hashes agree share a bucket keyed
-    by (sector, week, band, hash) -- an equi-join, not a comparison of all pairs. Each bucket links
-    its members to its smallest article only (a star), so a bucket of n similar headlines yields
-    n - 1 candidates rather than n^2; the clusters stay connected through the star centres.
-    Candidates are then verified on the exact Jaccard similarity.
+    The search is exact. With words in one fixed order, longest first, two sets that similar share
+    their first three common words among the first few words of each, so headlines meet in an
+    equi-join on such triples, and long words keep the groups small. A pair is accepted only where it
+    meets on its first common words, hence once. Copies of a headline take part in the join as one row; afterwards
+    each copy is linked to the smallest article of the other headline.
     """
-    tokens = F.array_distinct(F.filter(F.split(words_text(F.col("title")), " "), lambda t: t != ""))
-    base = articles.select(
-        "sector_id", F.date_trunc("week", F.col("day")).cast("date").alias("week"), "article_id", "title_key",
-        tokens.alias("tokens"),
-    ).where(F.size("tokens") > 0)
-    sig = base.withColumn("sig", minhash_signature(F.col("tokens"), bands * rows_per_band))
-    banded = sig.select(
-        "sector_id", "week", "article_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(F.slice("sig", b * rows_per_band + 1, rows_per_band)) for b in range(bands)])
-        ).alias("band", "h"),
+    # Different sets this similar have at least threshold / (1 - threshold) words in common.
+    common = 3 if threshold >= 1 else max(1, min(3, int(threshold / (1 - threshold) + 1e-9)))
+    words = F.array_distinct(F.filter(F.split(words_text(F.col("title")), " "), lambda t: t != ""))
+    longest_first = F.transform(
+        F.array_sort(F.transform(words, lambda t: F.struct((-F.length(t)).alias("l"), t.alias("t")))), lambda x: x["t"]
+    )
+    headlines = (
+        articles.select(
+            "sector_id", F.date_trunc("week", F.col("day")).cast("date").alias("week"), "article_id", "title_key",
+            longest_first.alias("tokens"),
+        )
+        .where(F.size("tokens") > 0)
+        .groupBy("sector_id", "week", "title_key", "tokens")
+        .agg(F.array_sort(F.collect_list("article_id")).alias("ids"))
     )
-    centre = banded.groupBy("sector_id", "week", "band", "h").agg(F.min("article_id").alias("centre"))
-    cand = (
-        banded.join(centre, ["sector_id", "week", "band", "h"])
-        .where(F.col("article_id") != F.col("centre"))
-        .select("sector_id", "week", F.col("centre").alias("a"), F.col("article_id").alias("b"))
-        .distinct()
+    n = F.size("tokens")
+    head = F.slice("tokens", F.lit(1), (n - F.ceil(n * threshold - 1e-9) + common).cast("int"))
+    keyed = shared(headlines.withColumn("head", head)).select(
+        "sector_id", "week", "title_key", "tokens", "ids", F.explode(token_subsets(F.col("head"), common)).alias("h")
+    )
+    a, b = (keyed.select("sector_id", "week", "h", *[F.col(c).alias(f"{c}_{side}") for c in ("title_key", "tokens", "ids")]) for side in "ab")
+    both = F.array_intersect("tokens_a", "tokens_b")
+    jaccard = F.size(both) / (F.size("tokens_a") + F.size("tokens_b") - F.size(both))
+    first_a, first_b = F.get("ids_a", F.lit(0)), F.get("ids_b", F.lit(0))
+
+    def link(x: Column, y: Column) -> Column:
+        return F.struct(F.least(x, y).alias("article_id"), F.greatest(x, y).alias("near_article_id"))
+
+    links = F.array_distinct(
+        F.concat(F.transform("ids_a", lambda x: link(x, first_b)), F.transform("ids_b", lambda y: link(first_a, y)))
     )
-    left = base.select(F.col("article_id").alias("a"), F.col("tokens").alias("ta"), F.col("title_key").alias("ka"))
-    right = base.select(F.col("article_id").alias("b"), F.col("tokens").alias("tb"), F.col("title_key").alias("kb"))
-    inter = F.size(F.array_intersect("ta", "tb"))
-    union = F.size(F.array_union("ta", "tb"))
     return (
-        cand.join(left, "a").join(right, "b")
-        .withColumn("jaccard", inter / union)
-        .where((F.col("jaccard") >= threshold) & (F.col("ka") != F.col("kb")))
-        .select("sector_id", "week", F.col("a").alias("article_id"), F.col("b").alias("near_article_id"), "jaccard")
+        a.join(b, ["sector_id", "week", "h"])
+        .where((first_a < first_b) & (F.col("title_key_a") != F.col("title_key_b")))
+        .where((jaccard >= threshold) & (F.xxhash64(F.slice(both, 1, common)) == F.col("h")))
+        .select("sector_id", "week", F.explode(links).alias("link"), jaccard.alias("jaccard"))
+        .select("sector_id", "week", "link.*", "jaccard")
     )
 
 
@@ -74,7 +91,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
     """
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = shared(edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
     labels = nodes.select("name", F.col("name").alias("component")).checkpoint()
     while True:
         pulled = both.join(labels.withColumnRenamed("name", "src"), "src").select(F.col("dst").alias("name"), "component")
@@ -94,7 +111,7 @@ def mention_components(spark: SparkSession, relevant: DataFrame) -> DataFrame:
     names = F.array_distinct(
         F.filter(F.transform("empresas", lambda x: F.lower(F.trim(x))), lambda x: x.isNotNull() & (x != ""))
     )
-    per_article = relevant.select("article_id", names.alias("names")).where(F.size("names") > 0)
+    per_article = shared(relevant.select(names.alias("names")).where(F.size("names") > 0).distinct())
     nodes = per_article.select(F.explode("names").alias("name")).distinct()
     star = per_article.where(F.size("names") > 1).select(
         F.array_min("names").alias("src"), F.explode("names").alias("dst")

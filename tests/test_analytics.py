@@ -125,6 +125,33 @@ def test_near_duplicates_are_verified_pairs(spark):
     assert abs(pairs[0]["jaccard"] - 7 / 8) < 1e-9
 
 
+def test_every_near_duplicate_headline_is_linked(spark, odd):
+    # Made-up headlines: swapped, dropped and added words, other word orders, copies on later days.
+    base = "grupo altum anuncia compra da rede regional de clínicas populares no interior"
+    words = base.split()
+    titles = [base, base, " ".join(reversed(words)), "", "altum", "compra", "compra altum", "altum compra"]
+    titles += [" ".join(words[:i] + words[i + 1:]) for i in range(len(words))]
+    titles += [" ".join(words[:i] + ["nova"] + words[i + 1:]) for i in range(len(words))]
+    titles += [f"{base} {'hoje ' * i}mesmo {i}" for i in range(4)]
+    made = articles(spark, [(i, "saude", t, f"202607{6 + i % 5:02d}T100000Z") for i, t in enumerate(titles)])
+    for rows in (made, read_table(spark, odd, "news_articles")):
+        dedup = A.dedup_articles(rows, "2026-07-20").cache()
+        groups, expect = {}, {}
+        for r in dedup.collect():
+            tokens = frozenset(re.sub(r"[\W_]+", " ", r["title"].lower()).split())
+            week = r["day"] - dt.timedelta(days=r["day"].weekday())
+            if tokens:
+                groups.setdefault((r["sector_id"], week), []).append((r["article_id"], r["title_key"], tokens))
+        for group in groups.values():
+            for i, k, s in group:
+                for j, other, t in group:
+                    if i < j and k != other and len(s & t) >= 0.8 * len(s | t):
+                        expect[i, j] = len(s & t) / len(s | t)
+        got = {(p["article_id"], p["near_article_id"]): p["jaccard"] for p in near_duplicate_pairs(dedup).collect()}
+        assert expect and got.keys() <= expect.keys() and all(abs(expect[p] - j) < 1e-9 for p, j in got.items())
+        assert {i for p in got for i in p} == {i for p in expect for i in p}
+
+
 def test_company_mentions_match_brute_force(spark, odd):
     got = {(r["article_id"], r["name"]) for r in text.company_mentions(spark, odd).collect()}
     norm = lambda s: " ".join(re.sub(r"[\W_]+", " ", s.lower()).split())
