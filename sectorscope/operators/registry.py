@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.dates import MONTHS_PT, as_date, month_abbrev
@@ -76,26 +76,38 @@ def registry_grain(matched: DataFrame, as_of) -> DataFrame:
     capital join) is a sum over this one aggregate, so a query that needs several of them scans
     and shuffles the establishments once and Spark reuses that exchange for each branch.
     """
+    return matched.groupBy("sector_id", "code", "label", "cnpj_basico").agg(*flow_counts(as_of))
+
+
+def flow_counts(as_of) -> list[Column]:
+    """Active, opened and closed establishments, the latter two in the 12 months before ``as_of``."""
     cutoff = F.add_months(F.lit(as_date(as_of)), -12)
     sit = F.col("situacao_cadastral")
-    return matched.groupBy("sector_id", "code", "label", "cnpj_basico").agg(
+    return [
         F.count_if(sit == ACTIVE).alias("ativas"),
         F.count_if(F.col("data_inicio_atividade") >= cutoff).alias("aberturas"),
         F.count_if((sit == CLOSED) & (F.col("data_situacao_cadastral") >= cutoff)).alias("baixas"),
-    )
+    ]
 
 
 def flows_from_grain(grain: DataFrame) -> DataFrame:
-    flows = grain.groupBy("sector_id", "code", "label").agg(
+    """Flows per sector bucket, summed from the company grain."""
+    return ranked_flows(grain.groupBy("sector_id", "code", "label").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("ativas", "aberturas", "baixas")]
-    )
+    ))
+
+
+def ranked_flows(flows: DataFrame) -> DataFrame:
     w = Window.partitionBy("sector_id").orderBy(F.col("ativas").desc(), F.col("code").asc())
     return flows.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def industry_flows(matched: DataFrame, as_of) -> DataFrame:
-    """Per sector bucket: active, opened and closed establishments in the 12 months before as_of."""
-    return flows_from_grain(registry_grain(matched, as_of))
+    """Per sector bucket: active, opened and closed establishments in the 12 months before as_of.
+
+    Counted straight from the matches: only one row per bucket and task is shuffled.
+    """
+    return ranked_flows(matched.groupBy("sector_id", "code", "label").agg(*flow_counts(as_of)))
 
 
 def sector_totals(flows: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -229,7 +241,7 @@ def structure_block(
 
 
 def orphan_establishments(grain: DataFrame, companies: DataFrame, totals: DataFrame) -> DataFrame:
-    keys = companies.select("cnpj_basico").distinct()
+    keys = companies.select("cnpj_basico")
     matched_n = active_branches(grain).join(keys, "cnpj_basico", "left_semi").groupBy("sector_id").agg(
         F.sum("branches").cast("long").alias("matched")
     )

@@ -77,14 +77,17 @@ def name_table(names: DataFrame, column: str) -> DataFrame:
 def ngram_matches(docs: DataFrame, id_col: str, text_col: str, names: DataFrame, max_words: int) -> DataFrame:
     """Pairs (id, name) where the normalised text contains the name as whole words.
 
-    Every word n-gram of the text (up to the longest name) is equi-joined to the name table, so
-    the work grows with text length and name count separately, never with their product.
+    Texts are cut into word n-grams up to the longest name. A first pass reduces the n-grams of all texts to
+    the distinct ones, combined before the shuffle, and keeps those that are names. Only these few names
+    are then joined to the texts, by broadcast while they are small, so a frequent word isn't shuffled
+    once for each text that has it.
     """
     words = F.split(words_text(F.col(text_col)), " ")
     grams = docs.select(id_col, F.explode(F.array_distinct(word_ngrams(words, max_words))).alias("name")).where(
         F.col("name") != ""
     )
-    return grams.join(names.select("name"), "name").select(id_col, "name").distinct()
+    mentioned = shared(grams.select("name").distinct().join(names.select("name"), "name", "left_semi"))
+    return grams.join(broadcast_bounded(mentioned), "name").select(id_col, "name").distinct()
 
 
 def max_name_words(names: DataFrame) -> int:
