@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sectorscope import DEFAULT_AS_OF
 from sectorscope.functions.dates import as_date
+from sectorscope.functions.jsonvalue import canonical_json
 from sectorscope.operators import articles as A
 from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
@@ -25,7 +26,7 @@ from sectorscope.operators import report as P
 from sectorscope.plans import news as N
 from sectorscope.plans import registry as G
 from sectorscope.plans.report import require_report
-from sectorscope.session import run_folder, use_utc
+from sectorscope.session import run_folder, ship_library, use_utc
 from sectorscope.sources import reports as RS
 from sectorscope.sources.responses import article_payload_scan, response_rejections
 from sectorscope.sources.store import commit_and_read, commit_table, committed_attempt
@@ -176,17 +177,40 @@ def sector_report_rows(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
     feed, structure blocks from the registry). The news and registry halves are independent
     plans joined on ``sector_id``, so the order they are computed in cannot change the result.
     """
-    from sectorscope.plans.report import news_blocks, sector_report_rows_frame, structure_json
+    from sectorscope.plans.report import sector_report_rows_frame
 
     use_utc(spark)
     folder = out or run_folder(spark, "sector_report", run_key(root, as_of))
     rows = commit_and_read(spark, sector_report_rows_frame(spark, root, as_of), f"{folder}/rows")
-    news, feed = news_blocks(spark, root, as_of)
     no_old = spark.createDataFrame([], "sector_id string, estrutura string, fonte_setorial string, teses string")
-    nested = P.merge_news(read_table(spark, root, "sector_config"), news, feed, no_old)
-    structure = structure_json(spark, root, as_of).select("sector_id", F.col("estrutura_new").alias("new_estrutura"))
-    nested = nested.join(structure, "sector_id", "left").withColumn(
-        "estrutura", F.coalesce("new_estrutura", "estrutura")
-    )
-    write_report(spark, commit_and_read(spark, nested.select(*P.REPORT_ROW), f"{folder}/nested_rows"), as_of, folder)
+    nested = fresh_report(spark, root, as_of, no_old)
+    write_report(spark, commit_and_read(spark, nested, f"{folder}/nested_rows"), as_of, folder)
     return rows
+
+
+def fresh_report(spark: SparkSession, root: str, as_of, old: DataFrame) -> DataFrame:
+    """Report rows of every configured sector with both halves fresh and the other blocks from ``old``."""
+    from sectorscope.plans.report import news_blocks, structure_json
+
+    news, feed = news_blocks(spark, root, as_of)
+    merged = P.merge_news(read_table(spark, root, "sector_config"), news, feed, old)
+    structure = structure_json(spark, root, as_of).select("sector_id", "estrutura_new")
+    fresh = merged.join(structure, "sector_id", "left").withColumn("estrutura", F.coalesce("estrutura_new", "estrutura"))
+    return fresh.select(*P.REPORT_ROW)
+
+
+def sector_report_document(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Each configured sector's part of the report as the dashboard reads it, in canonical JSON.
+
+    News, feed and structure are fresh; a sector without industry buckets keeps its old structure block, and
+    all keep their other blocks. The whole report is also written as one document.
+    """
+    from sectorscope.plans.report import report_meta
+
+    use_utc(spark)
+    ship_library(spark)
+    folder = out or run_folder(spark, "sector_document", run_key(root, as_of))
+    old = RS.report_read(read_table(spark, root, "report_versions"))
+    rows = commit_and_read(spark, fresh_report(spark, root, as_of, old), f"{folder}/sector_rows")
+    RS.write_document(spark, RS.report_document(rows, P.meta_json(report_meta(spark, root, as_of))), f"{folder}/document")
+    return rows.select("sector_id", canonical_json(RS.sector_json()).alias("document"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.functions.jsonvalue import canonical_text
 from sectorscope.operators import report as P
-from sectorscope.plans import jobs
+from sectorscope.plans import jobs, news, registry, report
 from sectorscope.sources import reports as RS
 from sectorscope.sources.schemas import SCHEMAS
 
@@ -132,3 +132,34 @@ def test_publish_writes_only_when_something_changed(spark, scratch, tmp_path):
     assert out.where(F.col("published")).count() == out.count() == 2
     written = json.loads(open(RS.newest_document(spark, f"{scratch}/document", "report-2.json").removeprefix("file:"), encoding="utf-8").read())
     assert [s["id"] for s in written["setores"]] == ["saude"]
+
+
+def test_sector_documents_hold_fresh_and_kept_blocks(spark, small, scratch):
+    def plain(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, dict):
+            return {k: plain(x) for k, x in v.items()}
+        return [plain(x) for x in v] if isinstance(v, (list, tuple)) else v
+
+    got = {r["sector_id"]: r["document"] for r in jobs.sector_report_document(spark, small, out=scratch).collect()}
+    blocks = {r["sector_id"]: r.asDict(True) for r in news.news_block(spark, small).collect()}
+    structure = {r["sector_id"]: r.asDict(True) for r in registry.structure_block(spark, small).collect()}
+    old = {r["sector_id"]: r for r in report.report_read(spark, small).collect()}
+    feed = {}
+    for r in sorted(news.latest_feed(spark, small).collect(), key=lambda r: r["rank"]):
+        feed.setdefault(r["sector_id"], []).append([r[c] for c in ("date_txt", "source", "title", "tipo", "empresas", "valor")])
+    config = spark.read.parquet(f"{small}/sector_config.parquet").collect()
+    assert len(got) == len(config)
+    for c in config:
+        name = c["sector_id"]
+        n = {k: blocks[name][k] for k in ("count", "avg90", "momentum", "trend", "eventos")}
+        n["serie"] = [[s["mes"], s["n"]] for s in blocks[name]["serie"]]
+        kept = {k: json.loads(old[name][k]) if name in old and old[name][k] else empty for k, empty in (("estrutura", {}), ("fonte_setorial", {}), ("teses", []))}
+        s = structure.get(name)
+        if s:
+            kept["estrutura"] = {k: s[k] for k in ("fonte", "ativas", "aberturas12m", "baixas12m", "porte")} | {
+                "capitalMedio": s["capital_medio"], "cnae": [[r[k] for k in ("code", "label", "ativas", "aberturas", "baixas")] for r in s["cnae"]]}
+        expect = {"id": name, "nome": c["nome"], "cor": c["cor"], "news": n, "feed": feed.get(name, []),
+                  "estrutura": kept["estrutura"], "fonteSetorial": kept["fonte_setorial"], "teses": kept["teses"]}
+        assert got[name] == json.dumps(plain(expect), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
