@@ -9,7 +9,8 @@ the text, so paths are compacted first:
    passages always give equal paths, about one row for every twenty words.
 2. Equal paths meet on their hash. Every copy but the one in the first document repeats as a whole.
 3. Two different paths with the same anchor mark a branch: documents agree up to a point and then
-   part. One copy of each such path is opened into its edges, which meet on their own hashes.
+   part. The first document of each such path opens it into its edges, at every place where it has
+   the path, and edges meet on their own hashes.
 4. The coordinates of repeated paths and edges return to their documents, where the words they cover
    are cut.
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from sectorscope.llm.hashing import Words, run_hashes, split_words
+from sectorscope.llm.hashing import Words, mix, run_hashes, split_words
 from sectorscope.llm.tables import free_name, read_text_table, rows_with_ids, texts_of, written
 
 WINDOW = 50
@@ -49,47 +50,54 @@ def _anchors(words: Words, at: np.ndarray, window: int, k: int) -> np.ndarray:
     return (smallest & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64)
 
 
+def _paths(words: Words, window: int, k: int) -> tuple[np.ndarray, ...]:
+    """For each path: its text, first word, number of edges, and the hashes of its anchor and its words."""
+    at, first = words.windows(window)
+    if not len(at):
+        return at, at, at, at.astype(np.uint64), at.astype(np.uint64)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    anchor = _anchors(words, at, window, k)
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)]))
+    size = np.diff(np.append(new, len(at)))
+    start, anchor = at[new], anchor[new]
+    whole = run_hashes(words.hashes, start, start + size + window - 1)
+    return text[new], start, size, run_hashes(words.hashes, anchor, anchor + k), whole
+
+
 def _paths_of(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for words in split_words(batch.column("text")):
-            at, first = words.windows(window)
-            if not len(at):
-                continue
-            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            anchor = _anchors(words, at, window, k)
-            new = np.flatnonzero(np.concatenate([[True], (np.diff(anchor) != 0) | (np.diff(text) != 0)]))
-            size = np.diff(np.append(new, len(at)))
-            start = at[new]
+            text, start, size, anchor, path = _paths(words, window, k)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": ids[words.rows][text[new]],
-                "at": (start - words.first[text[new]]).astype(np.int32),
+                "doc_id": ids[words.rows][text],
+                "at": (start - words.first[text]).astype(np.int32),
                 "edges": size.astype(np.int32),
-                "anchor": run_hashes(words.hashes, anchor[new], anchor[new] + k).view(np.int64),
-                "path": run_hashes(words.hashes, start, start + size + window - 1).view(np.int64),
+                "anchor": anchor.view(np.int64),
+                "path": path.view(np.int64),
             })
 
 
-def _edges_of(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Open the listed paths of each document into one row per edge."""
+def _edges_of(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[pa.RecordBatch]:
+    """Open the listed paths of each document, wherever they stand in it, into one row per edge."""
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         listed = batch.column("paths")
-        offsets = listed.offsets.to_numpy()
-        fields = {n: c.to_numpy() for n, c in zip(("at", "edges", "anchor"), listed.values.flatten(), strict=True)}
+        offsets, hashes = listed.offsets.to_numpy(), listed.values.to_numpy().view(np.uint64)
         for words in split_words(batch.column("text")):
             rows = np.arange(words.rows.start, words.rows.stop)
-            per_text = offsets[rows + 1] - offsets[rows]
-            own = slice(offsets[rows[0]], offsets[rows[-1] + 1])
-            text, size = np.repeat(np.arange(len(rows)), per_text), fields["edges"][own].astype(np.int64)
+            wanted = np.repeat(np.arange(len(rows)), offsets[rows + 1] - offsets[rows])
+            text, start, size, anchor, path = _paths(words, window, k)
+            own = hashes[offsets[rows[0]] : offsets[rows[-1] + 1]]
+            # Each text opens only what is listed for it, so its number goes into the comparison.
+            open_ = np.isin(path ^ mix(text.astype(np.uint64)), own ^ mix(wanted.astype(np.uint64)))
+            text, start, size, anchor = text[open_], start[open_], size[open_], anchor[open_]
             inner = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            at = np.repeat(fields["at"][own].astype(np.int64), size) + inner
-            text = np.repeat(text, size)
-            start = at + words.first[text]
+            text, start = np.repeat(text, size), np.repeat(start, size) + inner
             yield pa.RecordBatch.from_pydict({
                 "doc_id": ids[rows][text],
-                "at": at.astype(np.int32),
-                "anchor": np.repeat(fields["anchor"][own], size),
+                "at": (start - words.first[text]).astype(np.int32),
+                "anchor": np.repeat(anchor, size).view(np.int64),
                 "edge": run_hashes(words.hashes, start, start + window).view(np.int64),
             })
 
@@ -111,20 +119,18 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, anchor_words: int = ANC
     )
     key = ["anchor", "path", "edges"]
     distinct = written(
-        paths.groupBy(*key).agg(F.min(F.struct("doc_id", "at")).alias("source"), F.max("doc_id").alias("last"))
+        paths.groupBy(*key).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
     )
-    copied = distinct.where("source.doc_id < last").select(*key, F.col("source.doc_id").alias("source_id"))
+    copied = distinct.where("source_id < last").select(*key, "source_id")
     whole = paths.join(copied, key).where("doc_id > source_id").select("doc_id", "at", "edges")
 
     branches = distinct.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1").select("anchor")
     opened = written(
-        distinct.join(branches, "anchor").groupBy("source.doc_id").agg(
-            F.collect_list(F.struct("source.at", "edges", "anchor")).alias("paths")
-        )
+        distinct.join(branches, "anchor").groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_list("path").alias("paths"))
     )
     edges = written(
         rows_with_ids(texts, opened.select("doc_id")).join(opened, "doc_id").mapInArrow(
-            lambda it: _edges_of(it, window), f"doc_id {id_type}, at int, anchor long, edge long"
+            lambda it: _edges_of(it, window, k), f"doc_id {id_type}, at int, anchor long, edge long"
         )
     )
     shared = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))

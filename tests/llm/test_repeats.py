@@ -35,6 +35,15 @@ def test_same_words_go_as_by_brute_force(table):
         assert got == by_brute_force(rows, window)
 
 
+def test_passages_that_a_later_text_holds_twice_go_twice(table):
+    shared = words(0, 60)
+    twice = f"{words(100, 70)} {shared} {words(200, 70)} "
+    rows = [(1, f"{shared} {words(300, 70)}"), (2, twice + twice)]
+    got = {r.doc_id: r.out for r in cut_repeats(table(rows), "out").collect()}
+    assert got[2].n_removed == 120
+    assert {i: out.kept for i, out in got.items()} == by_brute_force(rows, 50)
+
+
 def test_other_columns_and_clean_texts_stay(table):
     docs = table(odd_rows())
     done = without_repeats(docs)
