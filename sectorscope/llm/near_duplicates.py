@@ -2,8 +2,9 @@
 
 A text is the set of its word shingles. Each of several independent trees branches the documents by
 the smallest shingle under a hash function of that tree and level, so two sets of similarity s stay
-together on one level with probability s. Small nodes are compared exhaustively, larger ones branch
-again, and the trees repeat until even pairs at the threshold meet in one with near certainty.
+together on one level with probability s. Small nodes are compared exhaustively. The documents of larger
+ones go on to new trees that are one level deeper. Deeper trees part more pairs, so there are more of
+them, and at any depth even pairs at the threshold meet in one with near certainty.
 
 * Equal sets count as one; only the first document of each goes on.
 * First, every document is linked to the first one of its nodes. That joins almost all of a large
@@ -33,6 +34,9 @@ LEVELS = 8
 #: Levels after which nodes are first looked at. At 0.8, a pair is together in one of 16 trees with
 #: probability 1 - (1 - 0.8**3)**16, or 0.99999.
 FIRST_LEVEL = 3
+#: Trees of each deeper level. They draw their hash functions from the same 128, and as many are needed
+#: for a pair at 0.8 to be together in one of them with probability 0.99999, as on the first level.
+DEEPER_TREES = {4: 30, 5: 44, 6: 64, 7: 95, 8: 142}
 #: Documents of a node on either side of one block of comparisons.
 BLOCK = 128
 #: Similarity is estimated from all 128 smallest hashes with a deviation of 0.035 at 0.8; pairs
@@ -118,6 +122,14 @@ def _node(level: int):
     return F.transform(trees, lambda t: F.xxhash64(t, F.slice("low", t * LEVELS + 1, level)))
 
 
+def _deeper_node(level: int) -> Column:
+    """One key for each of the level's own trees: the smallest hashes under ``level`` functions drawn for it."""
+    draw = np.random.default_rng(level)
+    drawn = [sorted(draw.choice(len(_SEEDS), level, replace=False).tolist()) for _ in range(DEEPER_TREES[level])]
+    trees = F.expr(f"array({', '.join(f'array({str(own)[1:-1]})' for own in drawn)})")
+    return F.transform(trees, lambda own: F.xxhash64(own, F.transform(own, lambda at: F.get("low", at))))
+
+
 def _worth_a_look(a: Column, b: Column, threshold: float) -> Column:
     """Different components, and sizes and signatures that allow the threshold."""
     fits = F.least(a["n_shingles"], b["n_shingles"]) >= threshold * F.greatest(a["n_shingles"], b["n_shingles"])
@@ -160,10 +172,8 @@ def _open_pairs(sets: DataFrame, components: DataFrame, threshold: float) -> Dat
         crowded = written(nodes.where(F.col("outside") > BLOCK).select("node"))
         if level == LEVELS or crowded.isEmpty():
             return found.distinct()
-        tree = F.expr("pos").alias("tree")
-        here = placed.select("doc_id", "component", "low", F.posexplode(_node(level)).alias("pos", "node")).join(crowded, "node")
-        deeper = F.element_at(_node(level + 1), F.col("tree") + 1)
-        waiting = here.select("doc_id", "component", "low", tree).select("doc_id", "component", deeper.alias("node"))
+        docs = written(waiting.join(crowded, "node").select("doc_id").distinct())
+        waiting = placed.join(docs, "doc_id").select("doc_id", "component", F.explode(_deeper_node(level + 1)).alias("node"))
     return found
 
 

@@ -2,6 +2,7 @@ import random
 
 import pandas as pd
 
+from sectorscope.llm import near_duplicates as module
 from sectorscope.llm.components import connected_components
 from sectorscope.llm.near_duplicates import near_duplicates, without_near_duplicates
 from tests.llm.conftest import words
@@ -39,6 +40,14 @@ def test_groups_equal_those_of_all_pairs(table):
     assert got == by_brute_force(rows, 2)
 
 
+def test_pairs_are_found_among_many_texts_on_one_template(table, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 8)  # so that a few hundred texts crowd their nodes
+    # Two texts of a pair share 115 of 143 words, or 0.804, and texts of different pairs 100 of 158.
+    rows = [(i, f"{words(0, 100)} {words(1000 + i // 2 * 15, 15)} {words(10_000 + i * 14, 14)}") for i in range(400)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(table(rows), shingle_words=1).collect()}
+    assert got == {i: i // 2 * 2 for i in range(400)}
+
+
 def test_one_of_each_group_stays(table):
     rows = [(3, words(0, 40)), (2, words(0, 40)), (2, words(0, 40)), (5, None), (5, None), (6, ""), (None, words(0, 40)), (8, words(90, 9))]
     docs = table(rows)
