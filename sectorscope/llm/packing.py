@@ -25,8 +25,8 @@ SEQUENCE = 2048
 SHARD_TOKENS = 4_000_000
 #: BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
-#: Terms of a seed that are looked up, those of the highest weight.
-QUERY_TERMS = 32
+#: Terms in more than one of so many documents of a shard are scored for all documents at once.
+COMMON = 8
 
 
 def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,17 +51,31 @@ class ShardIndex:
         self.weight = (rarity[term] * count * (K1 + 1) / (count + length[self.doc])).astype(np.float32)
         self.terms, self.first = np.unique(term, return_index=True)
         self.first = np.append(self.first, len(term))
-        by_doc = np.lexsort((-self.weight, self.doc))
-        self._term_of, self._rank = np.searchsorted(self.terms, term)[by_doc], np.searchsorted(self.doc[by_doc], np.arange(len(texts) + 1))
-        self._score = np.zeros(len(texts), np.float32)
+        by_doc = np.argsort(self.doc, kind="stable")
+        self._term_of = np.searchsorted(self.terms, term)[by_doc]
+        self._from = np.searchsorted(self.doc[by_doc], np.arange(len(texts) + 1))
+        # Common terms have a row with a weight for every document, the others only their postings.
+        common = np.flatnonzero(np.diff(self.first) * COMMON > len(texts))
+        self._row = np.full(len(self.terms), -1)
+        self._row[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(texts)), np.float32)
+        for row, at in enumerate(common):
+            postings = slice(self.first[at], self.first[at + 1])
+            self._rows[row, self.doc[postings]] = self.weight[postings]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """BM25 of every document for all terms of the seed."""
+        terms = self._term_of[self._from[seed] : self._from[seed + 1]]
+        row = self._row[terms]
+        rare = terms[row < 0]
+        size = self.first[rare + 1] - self.first[rare]
+        at = np.arange(size.sum()) + np.repeat(self.first[rare] - (np.cumsum(size) - size), size)
+        score = np.bincount(self.doc[at], self.weight[at], len(self._from) - 1)
+        return score + self._rows[row[row >= 0]].sum(axis=0)
 
     def nearest(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents, the most similar first; those that share no term come last, in order."""
-        score = self._score
-        score[:] = 0
-        for term in self._term_of[self._rank[seed] : min(self._rank[seed] + QUERY_TERMS, self._rank[seed + 1])]:
-            postings = slice(self.first[term], self.first[term + 1])
-            score[self.doc[postings]] += self.weight[postings]
+        score = self.scores(seed)
         free = np.flatnonzero(~used)
         if len(free) > SEQUENCE:  # a document has a token at least, so no more are needed
             free = np.sort(free[np.argpartition(-score[free], SEQUENCE)[:SEQUENCE]])

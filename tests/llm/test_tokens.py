@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sectorscope.llm import rans
-from sectorscope.llm.packing import SEQUENCE, pack_documents, pack_shard
+from sectorscope.llm.packing import SEQUENCE, ShardIndex, pack_documents, pack_shard
 from sectorscope.llm.token_files import read_token_files, write_token_files
 from sectorscope.llm.tokens import PieceTokenizer, vocabulary
 from tests.llm.conftest import WORD_VOCABULARY, words
@@ -89,3 +89,10 @@ def test_neighbours_of_the_seed_come_first():
     for text, _, _, sequence, _ in pieces:
         partners[sequence].add(text % 3)
     assert all(len(subjects) == 1 for subjects in partners.values())
+
+
+def test_every_term_of_a_seed_counts():
+    # The first text shares its 40 rarest terms with none, and 20 others with the last text only.
+    texts = [np.arange(60), np.arange(100, 160), np.arange(200, 260), np.arange(40, 100)]
+    rarity = np.where(np.arange(300) < 40, 5, 1).astype(np.float32)
+    assert ShardIndex(texts, rarity).nearest(0, np.array([True, False, False, False])).tolist() == [3, 1, 2]
