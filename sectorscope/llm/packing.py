@@ -1,7 +1,8 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Documents are dealt at random into shards of a few million tokens, and each shard keeps a BM25 inverted
-index over its documents, with term frequencies of the whole corpus. A sequence starts with a seed
+Documents are dealt by content into shards of a few million tokens: a tree of splits, learnt from a sample,
+keeps those with similar terms together. Each shard has a BM25 inverted index over its documents, with
+term frequencies of the whole corpus. A sequence starts with a seed
 document. The index returns the seed's nearest neighbours that are still unused, and they fill the
 sequence, best first. The one that no longer fits is cut, and its rest is the next seed. So only
 the last sequence of a shard can fall short; it is cut into sequences whose lengths are powers of two.
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorscope.llm.hashing import mix
 from sectorscope.llm.tables import read_text_table, texts_of, written
 from sectorscope.llm.token_files import TOKEN_COLUMNS, encode_texts
 from sectorscope.llm.tokens import vocabulary
@@ -25,6 +27,10 @@ SEQUENCE = 2048
 SHARD_TOKENS = 4_000_000
 #: BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
+#: Numbers that stand for a document's terms when it is dealt to a shard.
+DIMENSIONS = 64
+#: Documents that the splits are learnt from: so many for each shard, within these bounds.
+SAMPLE, LEAST_SAMPLE, MOST_SAMPLE = 32, 4096, 400_000
 #: Terms in more than one of so many documents of a shard are scored for all documents at once.
 COMMON = 8
 
@@ -39,6 +45,77 @@ def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     yield pa.RecordBatch.from_pydict({"id": seen, "docs": counts[seen]})
 
 
+def _outlines(batch: pa.RecordBatch, rarity: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """A unit vector for each document, close for documents that share rare terms."""
+    out = np.zeros((batch.num_rows, DIMENSIONS), np.float32)
+    for i, (ids, width) in enumerate(zip(batch.column("ids"), batch.column("width"), strict=True)):
+        terms, count = np.unique(np.frombuffer(ids.as_py(), f"<u{width.as_py()}"), return_counts=True)
+        out[i] = (rarity[terms] * count / (count + K1)).astype(np.float32) @ axes[terms]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
+def _axes(terms: int) -> np.ndarray:
+    return np.random.default_rng(3).standard_normal((terms, DIMENSIONS), np.float32)
+
+
+def _sampled(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
+    axes = _axes(len(rarity))
+    for batch in batches:
+        size = [len(ids.as_py()) // width.as_py() for ids, width in zip(batch.column("ids"), batch.column("width"), strict=True)]
+        outline = [v.tobytes() for v in _outlines(batch, rarity, axes).astype(np.float16)]
+        yield pa.RecordBatch.from_pydict({"size": pa.array(size, pa.int64()), "outline": pa.array(outline, pa.binary())})
+
+
+def split_by_content(outlines: np.ndarray, sizes: np.ndarray, first: int = 0) -> tuple:
+    """A tree that deals documents to shards, from a sample whose ``sizes`` are in shards.
+
+    A node is ``(direction, cut, low, high, end)`` and a leaf ``(first, end)``, a range of shard numbers. A leaf
+    has several only if its documents can't be told apart; they are then dealt evenly.
+    """
+    shards = max(int(np.ceil(sizes.sum())), 1)
+    if shards == 1 or len(sizes) < 2:
+        return first, first + shards
+    centred = outlines - outlines.mean(axis=0)
+    direction = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+    along = outlines @ direction
+    order = np.argsort(along, kind="stable")
+    x, n = along[order].astype(np.float64), np.arange(1, len(along))
+    apart = np.diff(x) > 1e-4
+    if not apart.any():
+        return first, first + shards
+    share = np.cumsum(sizes[order])[:-1] / sizes.sum()
+    even = apart & (share > 0.1) & (share < 0.9)
+    total = np.cumsum(x)
+    # The cut that leaves both sides most alike within themselves.
+    gain = n * (len(x) - n) * (total[:-1] / n - (total[-1] - total[:-1]) / (len(x) - n)) ** 2
+    at = int(np.argmax(np.where(even if even.any() else apart, gain, -1)))
+    cut = (x[at] + x[at + 1]) / 2
+    low = split_by_content(outlines[along <= cut], sizes[along <= cut], first)
+    high = split_by_content(outlines[along > cut], sizes[along > cut], low[-1])
+    return direction, cut, low, high, high[-1]
+
+
+def shards_of(tree: tuple, outlines: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """The shard of each document; ``spread`` is a hash that deals those of a leaf with several shards."""
+    if len(tree) == 2:
+        return tree[0] + (spread % np.uint64(tree[1] - tree[0])).astype(np.int64)
+    direction, cut, low, high, _ = tree
+    out, is_low = np.zeros(len(outlines), np.int64), outlines @ direction <= cut
+    for side, rows in ((low, is_low), (high, ~is_low)):
+        if rows.any():
+            out[rows] = shards_of(side, outlines[rows], spread[rows])
+    return out
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], tree: tuple, rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
+    axes = _axes(len(rarity))
+    for batch in batches:
+        # By place, not by id, so rows that share an id spread too.
+        part, before = (batch.column(n).to_numpy().astype(np.uint64) for n in ("part", "before"))
+        shard = shards_of(tree, _outlines(batch, rarity, axes), mix(mix(part + np.uint64(1)) ^ before))
+        yield batch.append_column("shard", pa.array(shard, pa.int64()))
+
+
 class ShardIndex:
     """BM25 postings of one shard. ``rarity`` is the inverse document frequency by token id."""
 
@@ -154,8 +231,16 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
         F.sum("docs").alias("docs")).toPandas()
     rarity = np.zeros(int(terms["id"].max() if len(terms) else 0) + 1, np.float32)
     rarity[terms["id"].to_numpy(np.int64)] = np.log1p((size["docs"] - terms["docs"] + 0.5) / (terms["docs"] + 0.5))
-    # Dealt by place, not by id, so rows that share an id spread too.
-    dealt = tokens.withColumn("shard", F.pmod(F.xxhash64("part", "before"), F.lit(shards)))
+    if shards > 1:
+        wanted = min(max(SAMPLE * shards, LEAST_SAMPLE), MOST_SAMPLE) / size["docs"]
+        some = tokens.where(F.pmod(F.xxhash64("part", "before"), F.lit(1 << 30)) < int(wanted * (1 << 30)))
+        sample = some.select("width", "ids").mapInArrow(lambda it: _sampled(it, rarity), "size long, outline binary").toPandas()
+        outlines = np.frombuffer(b"".join(sample["outline"]), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
+        sizes = sample["size"].to_numpy(np.float64)
+        tree = split_by_content(outlines, sizes * (size["ids"] / SHARD_TOKENS / max(sizes.sum(), 1)))
+        dealt = tokens.mapInArrow(lambda it: _dealt(it, tree, rarity), f"{TOKEN_COLUMNS.format(kind)}, shard long")
+    else:
+        dealt = tokens.withColumn("shard", F.lit(0))
     return dealt.groupBy("shard").applyInArrow(
         lambda shard: _pack(shard, rarity),
         f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary",

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sectorscope.llm import rans
+from sectorscope.llm import packing, rans
 from sectorscope.llm.packing import SEQUENCE, ShardIndex, pack_documents, pack_shard
 from sectorscope.llm.token_files import read_token_files, write_token_files
 from sectorscope.llm.tokens import PieceTokenizer, vocabulary
@@ -96,3 +96,13 @@ def test_every_term_of_a_seed_counts():
     texts = [np.arange(60), np.arange(100, 160), np.arange(200, 260), np.arange(40, 100)]
     rarity = np.where(np.arange(300) < 40, 5, 1).astype(np.float32)
     assert ShardIndex(texts, rarity).nearest(0, np.array([True, False, False, False])).tolist() == [3, 1, 2]
+
+
+def test_related_texts_share_a_shard(table, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 6000)
+    subjects = ["red green blue yellow", "bread cheese apple soup", "river mountain lake forest", "piano violin drum flute"]
+    rows = [(i, " ".join(subjects[i % 4].split()[(i + j * j) % 4] for j in range(100))) for i in range(200)]
+    shards = defaultdict(set)
+    for p in pack_documents(table(rows), WORD_VOCABULARY, 1).collect():
+        shards[p.sequence_id >> 32].add(p.doc_id % 4)
+    assert len(shards) >= 4 and all(len(own) == 1 for own in shards.values())
