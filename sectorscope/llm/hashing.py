@@ -66,6 +66,11 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return Runs(values).of(starts, ends)
 
 
+def byte_runs(data: np.ndarray) -> Runs:
+    """Hashes of runs of bytes."""
+    return Runs(_BYTE_VALUES[data])
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts: hash and byte span of each, and where each text begins.
@@ -95,10 +100,10 @@ class Words:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column and the offsets of its texts; null counts as empty."""
+    """All bytes of a string or binary column and the offsets of its texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.string()).fill_null("")
+    column = column.cast(pa.binary() if pa.types.is_binary(column.type) else pa.string()).fill_null("")
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
