@@ -33,8 +33,10 @@ WINDOW = 200
 ANCHOR_BYTES = 32
 #: Different blocks of one anchor that are sorted in one task.
 CROWD = 4096
+#: Keys with more than one in so many of all rows are joined by broadcast.
+FREQUENT = 10_000
 #: Suffixes whose anchors are found at a time, and blocks that are sorted at a time.
-_STEP, _BATCH = 1 << 19, 4096
+_STEP, _BATCH = 1 << 18, 4096
 _POSITION_BITS = np.uint64(20)
 
 
@@ -153,6 +155,17 @@ def _with_keys(docs: DataFrame, key: str, check: str) -> DataFrame:
     return docs.withColumn(key, F.xxhash64("doc_id", "text")).withColumn(check, F.xxhash64("text", F.lit(1), "doc_id"))
 
 
+def _join_kinds(rows: DataFrame, kinds: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Join ``kinds``, one row for each key with the number ``n`` of its rows; frequent keys are not shuffled.
+
+    A key is frequent if it has more than one in ``FREQUENT`` of all rows, so there are fewer than that.
+    """
+    often = F.col("n") * FREQUENT > total
+    frequent = F.broadcast(kinds.where(often).drop("n"))
+    others = rows.join(frequent.select(*on), on, "left_anti").join(kinds.where(~often).drop("n"), on)
+    return rows.join(frequent, on).unionByName(others)
+
+
 def repeated_stretches(
     docs: DataFrame, window: int = WINDOW, anchor_bytes: int = ANCHOR_BYTES, crowd: int = CROWD
 ) -> DataFrame:
@@ -166,14 +179,15 @@ def repeated_stretches(
     blocks = written(texts.mapInArrow(
         lambda it: _find_blocks(it, window, k), "key long, check long, at int, size int, anchor long, block long"
     ))
-    anchors = blocks.groupBy("anchor").agg(
+    total = blocks.count()
+    anchors = written(blocks.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high")
-    ).where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    shared = written(blocks.join(anchors, "anchor"))
+    ).where("n > 1").select("anchor", "n", (F.col("low") != F.col("high")).alias("mixed")))
+    shared = written(_join_kinds(blocks, anchors, ["anchor"], total))
     mixed = shared.where("mixed").drop("mixed")
 
     kinds = written(mixed.groupBy("anchor", "block").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "check", "at", "size")).alias("one")
+        F.count("*").alias("n"), F.min(F.struct("key", "check", "at", "size")).alias("one")
     ))
     crowds = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > crowd).select("anchor")
     listed = kinds.groupBy("one.key", "one.check").agg(
@@ -191,12 +205,12 @@ def repeated_stretches(
     )
     again = suffixes.groupBy("anchor", "suffix").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "suffix")
     counted = suffixes.join(again, ["anchor", "suffix"]).select("anchor", "block", "skip", F.lit(1).alias("size"))
-    copied = kinds.where("copies > 1").select("anchor", "block", F.lit(0).alias("skip"), F.col("one.size").alias("size"))
     # A block with copies repeats as a whole, whatever the sort found in it.
-    single = kinds.where("copies = 1").select("anchor", "block")
-    parted = written(found.union(counted)).join(single, ["anchor", "block"]).union(copied)
-    back = mixed.drop("size").join(parted, ["anchor", "block"]).select("key", "check", (F.col("at") + F.col("skip")).alias("at"), "size")
-    return shared.where("not mixed").select("key", "check", "at", "size").union(back)
+    parted = written(found.union(counted)).join(kinds.where("n = 1"), ["anchor", "block"])
+    copied = kinds.where("n > 1").select("anchor", "block", "n")
+    whole = _join_kinds(mixed, copied, ["anchor", "block"], total).select("key", "check", "at", "size")
+    parts_of = parted.select("one.key", "one.check", F.col("one.at") + F.col("skip"), "size")
+    return shared.where("not mixed").select("key", "check", "at", "size").union(whole).union(parts_of)
 
 
 def _byte_cutter(window: int):
