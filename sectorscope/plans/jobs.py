@@ -4,8 +4,8 @@ Each job writes its tables into a run folder below the shared checkpoint root (s
 :mod:`sectorscope.session`); the run folder is keyed by the run date and input folder, so a job
 run again after new input has landed writes new versions of all its outputs.
 
-The news and the registry job share one report: each merges its half into the newest one, be it landed
-or written by the other job, so that after both have run, in either order, it holds both fresh halves.
+The news and the registry job share one report, see :mod:`sectorscope.plans.shared_report`: after both have
+run, in either order or at once, it holds both fresh halves.
 """
 
 from __future__ import annotations
@@ -26,10 +26,13 @@ from sectorscope.operators import report as P
 from sectorscope.plans import news as N
 from sectorscope.plans import registry as G
 from sectorscope.plans.report import require_report
+from sectorscope.plans.shared_report import (
+    NEWS, STRUCTURE, current_report, keep_half, publish_report, read_document, write_report,
+)
 from sectorscope.session import run_folder, ship_library, use_utc
 from sectorscope.sources import reports as RS
 from sectorscope.sources.responses import article_payload_scan, response_rejections
-from sectorscope.sources.store import commit_and_read, commit_table, committed_attempt
+from sectorscope.sources.store import commit_and_read, commit_table
 from sectorscope.sources.tables import broadcast_bounded, read_table
 
 API_ARRIVAL = ("fetched_at", "response_id", "pos")
@@ -53,44 +56,17 @@ def api_articles(spark: SparkSession, root: str, as_of) -> DataFrame:
     return A.headline_dedup(keyed, order=API_ARRIVAL)
 
 
-def report_table(spark: SparkSession, root: str, out: str | None) -> str:
-    """Where the jobs of one input folder keep the report they share: below ``out``, if given."""
-    return f"{out or run_folder(spark, 'report', input_key(root))}/report_rows"
-
-
-def current_report(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The newest report, one row per sector: the one the jobs last merged, unless a readable version
-    newer than the one it was built on has landed since."""
-    versions = read_table(spark, root, "report_versions")
-    landed = RS.report_read(versions)
-    path = committed_attempt(spark, table)
-    if path is None:
-        return landed
-    merged = spark.read.parquet(path)
-    built_on = merged.agg(F.max("version_id")).first()[0]
-    newest = RS.newest_versions(versions, 1).select("version_id").first()
-    return merged if newest is None or (built_on is not None and newest[0] <= built_on) else landed
-
-
-def save_report(spark: SparkSession, merged: DataFrame, old: DataFrame, table: str, as_of, folder: str) -> None:
-    """Make ``merged`` the jobs' newest report, built on the version of ``old``, and write its document."""
-    built_on = old.agg(F.max("version_id")).scalar()
-    rows = commit_and_read(spark, merged.select(*P.REPORT_ROW, built_on.alias("version_id")), table)
-    write_report(spark, rows, as_of, folder)
-
-
-def write_report(spark: SparkSession, rows: DataFrame, as_of, folder: str) -> str:
-    """Write the report document for ``rows`` (one per sector) with meta derived from the blocks."""
-    meta = spark.range(1).select(*P.meta_row(as_of, P.registry_source(rows)))
-    return RS.write_document(spark, RS.report_document(rows, P.meta_json(meta)), f"{folder}/document")
+def report_folder(spark: SparkSession, root: str, out: str | None) -> str:
+    """Where the jobs of one input folder keep the report they share: in ``out``, if given."""
+    return out or run_folder(spark, "report", input_key(root))
 
 
 def news_backfill_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Weekly news job: landed responses to labelled articles, per-sector news figures and report.
 
     Writes, in the run folder: rejected responses with their reason (``quarantine``), the
-    deduplicated labelled articles, monthly series, event mix and feed, the merged report rows
-    and the report document. Returns momentum per configured sector over relevant articles.
+    deduplicated labelled articles, monthly series, event mix and feed. Renews the news half of the
+    report and its document. Returns momentum per configured sector over relevant articles.
     """
     use_utc(spark)
     folder = out or run_folder(spark, "news_backfill", run_key(root, as_of))
@@ -110,24 +86,29 @@ def news_backfill_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out:
     commit_table(spark, C.event_mix(relevant), f"{folder}/event_mix")
     feed = commit_and_read(spark, C.latest_feed(relevant, arrival=API_ARRIVAL), f"{folder}/feed")
 
-    news = P.news_json(C.news_block(relevant, sectors, as_of))
-    table = report_table(spark, root, out)
-    old = current_report(spark, root, table)
-    save_report(spark, P.merge_news(config, news, P.feed_json(feed, sectors), old), old, table, as_of, folder)
+    news = P.news_json(C.news_block(relevant, sectors, as_of)).join(P.feed_json(feed, sectors), "sector_id")
+    shared = report_folder(spark, root, out)
+    keep_half(spark, root, NEWS, config.select("sector_id", "nome", "cor").join(news, "sector_id"), shared)
+    publish_report(spark, root, as_of, shared)
     return C.news_momentum(relevant, sectors, as_of)
 
 
-def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+def structure_refresh_job(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None, first: bool = False
+) -> DataFrame:
     """Monthly registry job: newest snapshots to per-sector structure figures, merged into the report.
 
-    Fails when no readable report exists. Writes the per-bucket flows, the structure blocks, the
-    merged report rows, the sectors skipped because the report lacks them, and the report
-    document. Returns the flat structure figures of every bucket sector.
+    Fails when no readable report exists, unless it is the ``first`` of the jobs to fill a new one. Writes the
+    per-bucket flows, the structure blocks and the sectors that the report lacks, which get their figures once
+    the news job adds them. Renews the registry half of the report and its document. Returns the flat structure
+    figures of every bucket sector.
     """
     use_utc(spark)
     folder = out or run_folder(spark, "structure_refresh", run_key(root, as_of))
-    table = report_table(spark, root, out)
-    report = require_report(current_report(spark, root, table))
+    shared = report_folder(spark, root, out)
+    report = current_report(spark, root, shared)
+    if not first:
+        require_report(report)
 
     parts = G.structure_parts(spark, root, as_of)
     flows = commit_and_read(spark, parts["flows"], f"{folder}/bucket_flows")
@@ -138,7 +119,8 @@ def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, o
     )
     structure = P.structure_json(block)
     commit_table(spark, P.skipped_sectors(report, structure), f"{folder}/skipped_sectors")
-    save_report(spark, P.merge_structure(report.drop("version_id"), structure), report, table, as_of, folder)
+    keep_half(spark, root, STRUCTURE, structure, shared)
+    publish_report(spark, root, as_of, shared)
     porte = F.col("porte")
     return block.select(
         "sector_id", "fonte", "ativas", "aberturas12m", "baixas12m", "capital_medio",
@@ -146,6 +128,33 @@ def structure_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, o
     )
 
 
+def report_refresh_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Both jobs over one shared report, which may not exist yet; one row per configured sector from its document.
+
+    The registry figures of a sector without industry buckets are those of the last landed report, and so are the
+    editorial blocks of all. Running it again on the same input changes nothing.
+    """
+    news_backfill_job(spark, root, as_of, out)
+    structure_refresh_job(spark, root, as_of, out, first=True)
+    return report_figures(spark, root, report_folder(spark, root, out))
+
+
+def report_figures(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The figures of every configured sector in the newest report document below ``folder``."""
+    def field(block: str, name: str, kind: str, column: str | None = None):
+        return F.try_variant_get(F.try_parse_json(block), f"$.{name}", kind).alias(column or name)
+
+    figures = read_document(spark, folder).select(
+        "sector_id",
+        field("news", "count", "long", "count30"), field("news", "avg90", "long"), field("news", "momentum", "double"),
+        field("news", "trend", "string"), field("estrutura", "fonte", "string"),
+        *(field("estrutura", name, "long") for name in ("ativas", "aberturas12m", "baixas12m")),
+        field("estrutura", "capitalMedio", "long", "capital_medio"),
+        F.coalesce("fonte_setorial", F.lit("{}")).alias("fonte_setorial"), F.coalesce("teses", F.lit("[]")).alias("teses"),
+    )
+    return read_table(spark, root, "sector_config").select("sector_id").join(figures, "sector_id", "left")
+
+
 def report_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the newest readable report version only when some sector changed.
 

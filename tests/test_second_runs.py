@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectorscope.operators.classify import classify_pluggable
 from sectorscope.operators.registry import size_class
 from sectorscope.plans import jobs, loads, report
+from sectorscope.plans.shared_report import current_report
 from sectorscope.session import output_root
 from sectorscope.sources.reports import newest_document
 from sectorscope.sources.tables import read_table
@@ -103,7 +104,7 @@ def test_a_landed_version_replaces_the_merged_report(spark, small, tmp_path, scr
         folder = tmp_path / str(last)
         folder.mkdir()
         landing(spark, small, str(folder), report_versions=versions.where(F.col("version_id") <= last))
-        before = jobs.current_report(spark, str(folder), f"{scratch}/report_rows")
+        before = current_report(spark, str(folder), scratch)
         assert sorted(before.collect()) == sorted(report.report_read(spark, str(folder)).collect())
         jobs.structure_refresh_job(spark, str(folder), out=scratch)
 
