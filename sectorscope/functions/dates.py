@@ -36,16 +36,16 @@ def as_of_bucket(as_of: str | dt.date) -> str:
     return f"{d:%Y%m}{d.day // 2:02d}"
 
 
-def day_bucket(seendate: Column, as_of: str | dt.date) -> Column:
+def day_bucket(seendate: Column, as_of: str | dt.date | Column) -> Column:
     """Fixed two-day bucket ``yyyyMM`` + ``dd div 2``: day 1 alone, then 2-3, 4-5 ... 30-31.
 
     Buckets never cross a month. When characters 7-8 of ``seendate`` are not two ASCII digits the
-    bucket of the run date is used.
+    bucket of the run date is used, which may be a column.
     """
     dd = F.substring(seendate, 7, 2)
     return F.when(
         dd.rlike("^[0-9]{2}$"), _bucket_from_text(F.substring(seendate, 1, 6), dd)
-    ).otherwise(F.lit(as_of_bucket(as_of)))
+    ).otherwise(bucket_of_day(as_of) if isinstance(as_of, Column) else F.lit(as_of_bucket(as_of)))
 
 
 def bucket_of_day(day: Column) -> Column:

@@ -90,3 +90,18 @@ def dedup_articles(
     if columns is not None:
         keyed = keyed.select("sector_id", "title_key", "bucket", *order, *[c for c in columns if c not in order])
     return first_per_group(keyed, ["sector_id", "title_key", "bucket"], list(order), unique_order=tuple(order) == ("article_id",))
+
+
+def story_pickup(keyed: DataFrame) -> DataFrame:
+    """Each deduplicated story with the number of its copies and of the sources that carried it.
+
+    ``keyed`` has one row per article. Copies are first counted for each source, so a story that one site repeats
+    very often is reduced before the shuffle.
+    """
+    keys = ["sector_id", "title_key", "bucket"]
+    first = F.min(F.struct("article_id", "day", "title")).alias("first")
+    per_source = keyed.groupBy(*keys, F.lower("source").alias("source")).agg(F.count("*").alias("copies"), first)
+    stories = per_source.groupBy(*keys).agg(
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.count_if(F.col("source") != "").alias("sources")
+    )
+    return stories.select("first.article_id", "sector_id", "first.day", "first.title", "copies", "sources")

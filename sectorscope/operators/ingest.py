@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.functions.dates import bucket_of_day, day_bucket, seen_timestamp
-from sectorscope.functions.text import title_key
+from sectorscope.functions.text import title_key, unicode_trim
 from sectorscope.operators.articles import first_per_group
 from sectorscope.operators.ranking import rank_in_blocks
-from sectorscope.sources.responses import response_article_counts
+from sectorscope.sources.responses import article_payload_scan, response_article_counts
 
 WINDOW_DAYS, SLICE_DAYS, RECORD_CAP = 180, 7, 250
 DAY_SECONDS = 86_400
@@ -110,6 +110,30 @@ def ingest_coverage(responses: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     )
 
 
+def backfill_progress(responses: DataFrame) -> DataFrame:
+    """Per run, sector and slice: articles fetched, and articles kept so far after deduplication.
+
+    All responses fetched on one UTC date form a run. A story counts in the first slice of the run that has it, so
+    the running number of distinct stories is a sum over slices, and no set of stories grows from slice to slice.
+    """
+    slice_ = ["run_date", "sector_id", "slice_start"]
+    run_date = F.to_date("fetched_at")
+    fetched = response_article_counts(responses).groupBy(run_date.alias("run_date"), "sector_id", "slice_start").agg(
+        F.sum("fetched").alias("fetched")
+    )
+    title = unicode_trim(F.col("title"))
+    stories = article_payload_scan(responses).where((title != "") & (F.col("seendate") != "")).select(
+        run_date.alias("run_date"), "sector_id", "slice_start", title_key(title).alias("title_key"),
+        day_bucket(F.col("seendate"), run_date).alias("bucket"),
+    )
+    first = stories.groupBy("run_date", "sector_id", "title_key", "bucket").agg(F.min("slice_start").alias("slice_start"))
+    kept = F.coalesce("kept", F.lit(0))
+    so_far = F.sum(kept).over(Window.partitionBy("run_date", "sector_id").orderBy("slice_start"))
+    return fetched.join(first.groupBy(*slice_).agg(F.count("*").alias("kept")), slice_, "left").select(
+        *slice_, "fetched", kept.alias("kept"), so_far.alias("kept_total")
+    )
+
+
 def backfill_resume_plan(sectors: DataFrame, responses: DataFrame, now) -> DataFrame:
     """Slices of the run at ``now`` that no accepted response covers, with the attempts made."""
     keys = ["sector_id", "slice_start", "slice_end"]

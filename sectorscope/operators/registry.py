@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sectorscope.functions.dates import MONTHS_PT, as_date, month_abbrev
 from sectorscope.functions.rounding import half_even_ratio
 from sectorscope.functions.text import unicode_trim
-from sectorscope.sources.registry import parse_capital
+from sectorscope.sources.registry import cnae7 as to_cnae7, parse_capital
 from sectorscope.sources.tables import broadcast_bounded
 
 ACTIVE, CLOSED = "2", "8"
@@ -308,3 +308,73 @@ def state_mix(matched: DataFrame) -> DataFrame:
     sector = Window.partitionBy("sector_id")
     rank = F.row_number().over(sector.orderBy(F.col("ativas").desc(), "uf")).cast("int")
     return counts.select("sector_id", "uf", "ativas", (F.col("ativas") / F.sum("ativas").over(sector)).alias("share"), rank.alias("rank"))
+
+
+def sectors_of_code(cnae7: Column, prefixes: Column) -> Column:
+    """The sectors with a bucket prefix that the industry code starts with; ``prefixes`` maps each to its sectors."""
+    starts = F.transform(F.sequence(F.lit(1), F.lit(7)), lambda n: F.substring(cnae7, 1, n))
+    return F.flatten(F.filter(F.transform(starts, lambda p: F.try_element_at(prefixes, p)), lambda s: s.isNotNull()))
+
+
+def secondary_reach(active: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Active establishments in each sector by their main industry code, and by a secondary one only.
+
+    ``active`` has ``cnae7`` and ``cnae_fiscal_secundaria``, a comma list. Each row looks all its codes up in the small
+    table of prefixes and counts once for a sector, so rows need no identity and only sums are shuffled.
+    """
+    by_prefix = buckets.groupBy("prefix").agg(F.collect_set("sector_id").alias("sectors"))
+    prefixes = by_prefix.agg(F.map_from_entries(F.collect_list(F.struct("prefix", "sectors")))).scalar()
+    codes = F.filter(F.transform(F.split("cnae_fiscal_secundaria", ","), unicode_trim), lambda c: c != "")
+    none = F.array().cast("array<string>")
+    placed = active.select("cnae7", codes.alias("codes"), prefixes.alias("prefixes")).select(
+        F.array_distinct(F.coalesce(sectors_of_code(F.col("cnae7"), F.col("prefixes")), none)).alias("main"),
+        F.coalesce(F.flatten(F.transform("codes", lambda c: sectors_of_code(to_cnae7(c), F.col("prefixes")))), none).alias("other"),
+    )
+    reached = placed.select(F.explode(F.concat(
+        F.transform("main", lambda s: F.struct(s.alias("sector_id"), F.lit(1).alias("main"))),
+        F.transform(F.array_except("other", "main"), lambda s: F.struct(s.alias("sector_id"), F.lit(0).alias("main"))),
+    )).alias("r")).select("r.*")
+    counts = reached.groupBy("sector_id").agg(F.sum("main").alias("main"), F.sum(1 - F.col("main")).alias("secondary_only"))
+    both = F.col("main") + F.col("secondary_only")
+    return buckets.select("sector_id").distinct().join(counts, "sector_id", "left").select(
+        "sector_id", F.coalesce("main", F.lit(0)).alias("main"), F.coalesce("secondary_only", F.lit(0)).alias("secondary_only")
+    ).withColumn("share", F.when(both > 0, F.col("secondary_only") / both).otherwise(0.0))
+
+
+def opening_survival(matched: DataFrame) -> DataFrame:
+    """Establishments per sector and opening year, and how many of them are active and closed today."""
+    status = F.col("situacao_cadastral")
+    return matched.where(F.col("data_inicio_atividade").isNotNull()).groupBy(
+        "sector_id", F.year("data_inicio_atividade").alias("year")
+    ).agg(
+        F.count("*").alias("opened"), F.count_if(status == ACTIVE).alias("active"), F.count_if(status == CLOSED).alias("closed")
+    ).withColumn("survival", F.col("active") / F.col("opened"))
+
+
+def encoding_check(companies: DataFrame, establishments: DataFrame) -> DataFrame:
+    """How each snapshot spells the fields that the structure figures depend on.
+
+    Per snapshot and field: rows, missing values, values that can't be read and the most frequent of those. Readable
+    values are not told apart, so the first aggregation keeps one row for each bad spelling.
+    """
+    size, capital, status, code = (F.col(c) for c in ("porte", "capital_social", "situacao_cadastral", "cnae_fiscal_principal"))
+
+    def profile(rows: DataFrame, readable: dict[str, Column]) -> DataFrame:
+        def value(name: str) -> Column:
+            missing = F.coalesce(unicode_trim(F.col(name)) == "", F.lit(True))
+            bad = ~missing & ~F.coalesce(readable[name], F.lit(False))
+            return F.struct(F.lit(name).alias("field"), missing.alias("missing"), F.when(bad, F.col(name)).alias("bad"))
+
+        values = rows.select("data", F.explode(F.array(*map(value, readable))).alias("v")).select("data", "v.*")
+        spelt = values.groupBy("data", "field", "missing", "bad").agg(F.count("*").alias("n"))
+        top = F.min(F.when(F.col("bad").isNotNull(), F.struct((-F.col("n")).alias("often"), "bad")))
+        return spelt.groupBy("data", "field").agg(
+            F.sum("n").alias("n"), F.sum(F.when(F.col("missing"), F.col("n")).otherwise(0)).alias("missing"),
+            F.sum(F.when(F.col("bad").isNotNull(), F.col("n")).otherwise(0)).alias("unreadable"), top["bad"].alias("top_unreadable"),
+        )
+
+    return profile(companies, {
+        "porte": F.lower(unicode_trim(size)).isin(*SIZE_CLASSES), "capital_social": parse_capital(capital).isNotNull(),
+    }).union(profile(establishments, {
+        "situacao_cadastral": status.isin("1", "2", "3", "4", "8"), "cnae_fiscal_principal": code.rlike("\\A[0-9]{1,7}\\z"),
+    }))

@@ -16,7 +16,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.functions.text import word_ngrams, words_text
+from sectorscope.functions.text import padded_words, word_ngrams, words_text
 from sectorscope.sources.store import shared
 from sectorscope.sources.tables import broadcast_bounded
 
@@ -74,20 +74,24 @@ def name_table(names: DataFrame, column: str) -> DataFrame:
     )
 
 
-def ngram_matches(docs: DataFrame, id_col: str, text_col: str, names: DataFrame, max_words: int) -> DataFrame:
+def name_matches(docs: DataFrame, id_col: str, text_col: str, names: DataFrame) -> DataFrame:
     """Pairs (id, name) where the normalised text contains the name as whole words.
 
-    Texts are cut into word n-grams up to the longest name. A first pass reduces the n-grams of all texts to
-    the distinct ones, combined before the shuffle, and keeps those that are names. Only these few names
-    are then joined to the texts, by broadcast while they are small, so a frequent word isn't shuffled
-    once for each text that has it.
+    Each distinct text is searched once. Only word sequences that start with the first word of some name, and have
+    the length of such a name, are built. Of the names, the few that occur in some text are then joined to the
+    sequences, by broadcast while they are small, so a frequent name isn't shuffled once for each text.
     """
-    words = F.split(words_text(F.col(text_col)), " ")
-    grams = docs.select(id_col, F.explode(F.array_distinct(word_ngrams(words, max_words))).alias("name")).where(
-        F.col("name") != ""
+    texts = docs.select(id_col, words_text(F.col(text_col)).alias("text"))
+    words = F.split("text", " ")
+    starts = names.groupBy(F.substring_index("name", " ", 1).alias("word")).agg(F.collect_set("n_words").alias("lengths"))
+    places = texts.select("text").distinct().select("text", F.posexplode(words).alias("at", "word"))
+    sequences = places.join(broadcast_bounded(shared(starts)), "word").select("text", "at", F.explode("lengths").alias("n")).where(
+        F.col("at") + F.col("n") <= F.size(words)
     )
-    mentioned = shared(grams.select("name").distinct().join(names.select("name"), "name", "left_semi"))
-    return grams.join(broadcast_bounded(mentioned), "name").select(id_col, "name").distinct()
+    sequences = shared(sequences.select("text", F.array_join(F.slice(words, F.col("at") + 1, F.col("n")), " ").alias("name")).distinct())
+    mentioned = shared(sequences.select("name").distinct().join(names.select("name"), "name", "left_semi"))
+    found = shared(sequences.join(broadcast_bounded(mentioned), "name"))
+    return texts.join(broadcast_bounded(found), "text").select(id_col, "name")
 
 
 def max_name_words(names: DataFrame) -> int:
@@ -98,7 +102,7 @@ def max_name_words(names: DataFrame) -> int:
 
 def company_mentions(clean: DataFrame, establishments: DataFrame) -> DataFrame:
     names = shared(name_table(establishments, "nome_fantasia"))
-    return ngram_matches(clean, "article_id", "title", names, max_name_words(names))
+    return name_matches(clean, "article_id", "title", names)
 
 
 def sector_keyword_match(clean: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -118,6 +122,30 @@ def sector_keyword_match(clean: DataFrame, sectors: DataFrame) -> DataFrame:
     return joined.select("article_id", "sector_id").distinct()
 
 
+def keyword_yield(labelled: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per sector and keyword: articles with it in the title, relevant ones, and those with no other keyword.
+
+    ``labelled`` has ``sector_id, title, relevante``. Each title is compared with its own sector's few keywords, and the
+    set that it contains gives all three counts.
+    """
+    keywords = sectors.select("sector_id", F.explode("keywords").alias("keyword")).select(
+        "sector_id", words_text(F.col("keyword")).alias("keyword")
+    ).where("keyword != ''").distinct()
+    listed = broadcast_bounded(keywords.groupBy("sector_id").agg(F.collect_list("keyword").alias("keywords")))
+    title = padded_words(F.col("title"))
+    found = F.filter("keywords", lambda k: F.contains(F.col("padded"), F.concat(F.lit(" "), k, F.lit(" "))))
+    matched = labelled.select("sector_id", "relevante", title.alias("padded")).join(listed, "sector_id").select(
+        "sector_id", "relevante", found.alias("found")
+    )
+    counts = matched.select("sector_id", "relevante", (F.size("found") == 1).alias("alone"), F.explode("found").alias("keyword")).groupBy(
+        "sector_id", "keyword"
+    ).agg(F.count("*").alias("articles"), F.count_if("relevante").alias("relevant"), F.count_if("alone").alias("sole"))
+    number = [F.coalesce(c, F.lit(0)).alias(c) for c in ("articles", "relevant", "sole")]
+    return keywords.join(counts, ["sector_id", "keyword"], "left").select("sector_id", "keyword", *number).withColumn(
+        "share", F.when(F.col("articles") > 0, F.col("relevant") / F.col("articles")).otherwise(0.0)
+    )
+
+
 _COMPILED = [(t, re.compile(p)) for t, p in EVENT_RULES]
 _NOT_RELEVANT = re.compile(NOT_RELEVANT)
 _DEAL = re.compile(r"R\$ *[0-9]+(?:[.,][0-9]+)* *(?:milhões|milhão|mi|bilhões|bilhão|bi|mil|M|B)(?![^\W\d_])", re.IGNORECASE)

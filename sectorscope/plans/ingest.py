@@ -61,6 +61,11 @@ def ingest_coverage(spark: SparkSession, root: str) -> DataFrame:
     return I.ingest_coverage(_read(spark, root, "api_responses"))
 
 
+def backfill_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Articles fetched and articles kept after deduplication, slice by slice of every landed run."""
+    return I.backfill_progress(_read(spark, root, "api_responses"))
+
+
 def backfill_resume_plan(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Slices still to fetch after a stopped backfill, with attempts so far; runs start at 06:00 of ``as_of``."""
     now = f"{as_date(as_of)} 06:00:00"

@@ -23,6 +23,7 @@ from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
 from sectorscope.operators import registry as R
 from sectorscope.operators import report as P
+from sectorscope.operators.leads import watchlist
 from sectorscope.plans import news as N
 from sectorscope.plans import registry as G
 from sectorscope.plans.report import require_report
@@ -30,6 +31,7 @@ from sectorscope.plans.shared_report import (
     NEWS, STRUCTURE, current_report, keep_half, publish_report, read_document, write_report,
 )
 from sectorscope.session import run_folder, ship_library, use_utc
+from sectorscope.sources import registry as RG
 from sectorscope.sources import reports as RS
 from sectorscope.sources.responses import article_payload_scan, response_rejections
 from sectorscope.sources.store import commit_and_read, commit_table
@@ -155,6 +157,23 @@ def report_figures(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return read_table(spark, root, "sector_config").select("sector_id").join(figures, "sector_id", "left")
 
 
+def company_watchlist_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Registry companies that each sector's relevant news names, with their events, size and branches.
+
+    Writes the ``watchlist`` table in the run folder and returns it.
+    """
+    use_utc(spark)
+    folder = out or run_folder(spark, "company_watchlist", run_key(root, as_of))
+    est = read_table(spark, root, "establishments")
+    active = RG.at_snapshot(est, RG.newest_snapshot(est)).where(F.col("situacao_cadastral") == R.ACTIVE).select(
+        "cnpj_basico", "cnpj_ordem", "nome_fantasia", RG.cnae7(F.col("cnae_fiscal_principal")).alias("cnae7")
+    )
+    branches = R.match_buckets(active, read_table(spark, root, "cnae_buckets"))
+    companies = read_table(spark, root, "companies")
+    newest = RG.at_snapshot(companies, RG.newest_snapshot(companies))
+    return commit_and_read(spark, watchlist(N.labelled_relevant(spark, root, as_of), branches, newest), f"{folder}/watchlist")
+
+
 def report_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the newest readable report version only when some sector changed.
 

@@ -11,6 +11,7 @@ from sectorscope import DEFAULT_AS_OF
 from sectorscope.operators import articles as A
 from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
+from sectorscope.operators import rules as U
 from sectorscope.session import use_utc
 from sectorscope.sources.store import shared
 from sectorscope.sources.tables import broadcast_bounded, read_table
@@ -131,3 +132,15 @@ def classify_batches(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, size:
 def source_concentration(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     """How much of each sector's news comes from its largest sources; one site can drive momentum."""
     return C.source_concentration(deduplicated(spark, root, as_of, ["day", "source"]), _sectors(spark, root), as_of, k)
+
+
+def story_pickup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How widely each story was picked up: its copies and the sources that carried it."""
+    return A.story_pickup(A.with_fingerprint(A.clean_articles(_articles(spark, root), as_of), as_of))
+
+
+def keyword_yield(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How many headlines each search keyword brings in, how many are relevant, and what only it finds."""
+    labels = L.label_rows(read_table(spark, root, "classifier_replies"))
+    labelled = L.label_articles(deduplicated(spark, root, as_of, ["title"]), labels)
+    return U.keyword_yield(labelled, read_table(spark, root, "sector_config"))

@@ -179,3 +179,21 @@ def registry_state_mix(spark: SparkSession, root: str) -> DataFrame:
     newest = S.at_snapshot(est, S.newest_snapshot(est))
     active = newest.select("uf", "situacao_cadastral", S.cnae7(F.col("cnae_fiscal_principal")).alias("cnae7"))
     return R.state_mix(R.match_buckets(active, _buckets(spark, root)))
+
+
+def secondary_activity_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Active establishments that work in a sector only by a secondary industry code."""
+    est = _est(spark, root)
+    active = S.at_snapshot(est, S.newest_snapshot(est)).where(F.col("situacao_cadastral") == R.ACTIVE)
+    codes = active.select(S.cnae7(F.col("cnae_fiscal_principal")).alias("cnae7"), "cnae_fiscal_secundaria")
+    return R.secondary_reach(codes, _buckets(spark, root))
+
+
+def opening_survival(spark: SparkSession, root: str) -> DataFrame:
+    """How many establishments of each sector and opening year are still active."""
+    return R.opening_survival(matched(spark, root))
+
+
+def registry_encoding_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each registry snapshot is spelt in a form that the structure figures can read."""
+    return R.encoding_check(read_table(spark, root, "companies"), _est(spark, root))

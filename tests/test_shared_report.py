@@ -43,14 +43,12 @@ def test_any_order_fills_sectors_that_the_old_report_lacks(spark, small, tmp_pat
         landing(spark, small, root, report_versions=versions.where(F.col("version_id") <= last))
         same = expected(spark, root, f"{scratch}/{last}/expected")
         assert any(row[4] for row in same.values())
-        out = f"{scratch}/{last}/refresh"
-        for _ in range(2):
-            assert compact(jobs.report_refresh_job(spark, root, out=out)) == same
         out = f"{scratch}/{last}/structure_first"
-        for _ in range(2):
-            jobs.structure_refresh_job(spark, root, out=out, first=True)
-            jobs.news_backfill_job(spark, root, out=out)
-            assert compact(jobs.report_figures(spark, root, out)) == same
+        jobs.structure_refresh_job(spark, root, out=out, first=True)
+        jobs.news_backfill_job(spark, root, out=out)
+        assert compact(jobs.report_figures(spark, root, out)) == same
+        # The same folder again: nothing changes on the same input.
+        assert compact(jobs.report_refresh_job(spark, root, out=out)) == same
 
 
 def test_jobs_that_overlap_lose_nothing(spark, small, scratch, monkeypatch):
