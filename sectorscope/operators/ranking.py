@@ -7,29 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorscope.sources.store import shared
 
-def sequence_within(df: DataFrame, group: str, order: str, block: int = 100_000) -> DataFrame:
-    """Number rows from 1 within ``group`` by a unique integral ``order`` column, without sorting a
-    whole group in one task.
 
-    Rows are cut into blocks of ``block`` consecutive order values; per-block counts (a small
-    table) give each block's offset, and rows are numbered inside their block only. Since the
-    order values are unique, no block holds more than ``block`` rows whatever the skew.
+def sequence_within(df: DataFrame, group: str, order: str) -> DataFrame:
+    """Number rows from 1 within ``group`` by a unique ``order`` column, without sorting a whole group in one task.
+
+    Rows are sorted into ranges once, and a range is numbered on its own; the sizes of a group's earlier ranges,
+    one number for each task, are added. Ranges have about equal numbers of rows however far apart the values are.
     """
-    with_blk = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)).cast("long"))
-    counts = with_blk.groupBy(group, "_blk").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_c").over(Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_c")
-    w = Window.partitionBy(group, "_blk").orderBy(order)
-    return (
-        with_blk.join(offsets, [group, "_blk"])
-        .withColumn("seq", F.col("_off") + F.row_number().over(w))
-        .drop("_blk", "_off")
+    ranged = shared(df.repartitionByRange(group, order).withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy(group, "_part").agg(F.count("*").alias("_c"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "_part", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    place = F.row_number().over(Window.partitionBy(group, "_part").orderBy(order))
+    return ranged.withColumn("_place", place).join(offsets, [group, "_part"]).withColumn("seq", F.col("_off") + F.col("_place")).drop(
+        "_part", "_place", "_off"
     )
 
 

@@ -1,6 +1,6 @@
 """Streaming queries: the news figures kept current as article files land.
 
-All of them share one refresh per input folder, whatever the session and the run date; calling any of
+All but the headlines share one refresh per input folder, whatever the session and the run date; calling any of
 them first processes whatever files are new, then reads the figures for the run date.
 """
 
@@ -14,6 +14,7 @@ from sectorscope.session import run_folder, use_utc
 from sectorscope.sources.store import commit_and_read
 from sectorscope.sources.tables import broadcast_bounded, read_table, table_path
 from sectorscope.streaming import news as S
+from sectorscope.streaming.headlines import headlines, refresh_headlines
 
 
 def feed_source(root: str) -> str:
@@ -27,16 +28,20 @@ def refresh(spark: SparkSession, root: str, source: str | None = None, folder: s
     from sectorscope.plans.jobs import input_key
 
     use_utc(spark)
-    folder = folder or run_folder(spark, "news_stream", input_key(root))
+    folder = folder or run_folder(spark, "news_refresh", input_key(root))
     labels = commit_and_read(spark, L.best_labels(L.label_rows(read_table(spark, root, "classifier_replies"))), f"{folder}/labels")
-    S.run_refresh(spark, source or feed_source(root), folder, labels.drop("label_fallback"))
+    S.run_refresh(spark, source or feed_source(root), folder)
     return folder, labels
 
 
 def stream_headline_dedup(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One article per sector, title key and bucket, deduplicated as files arrive."""
-    folder, _ = refresh(spark, root)
-    return S.survivors(spark, folder, as_of).select("sector_id", "title_key", "bucket", "article_id")
+    from sectorscope.plans.jobs import input_key
+
+    use_utc(spark)
+    folder = run_folder(spark, "headline_stream", input_key(root))
+    refresh_headlines(spark, feed_source(root), folder)
+    return headlines(spark, folder, as_of)
 
 
 def stream_daily_counts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -81,7 +81,9 @@ def test_batches_number_titles_in_arrival_order(spark):
     assert got[0]["titles"][:2] == ["T1", "T2"] and got[2]["prompt"].split("\n")[0] == "1. T41"
 
 
-def test_sequence_numbering_spans_blocks(spark):
-    df = spark.range(0, 1000).select(F.lit("s").alias("g"), (F.col("id") * 7 + 3).alias("o"))
-    got = L.sequence_within(df, "g", "o", block=50).orderBy("o").select("seq").collect()
-    assert [r["seq"] for r in got] == list(range(1, 1001))
+def test_sequence_numbering_spans_ranges_and_wide_gaps(spark):
+    ids = spark.range(0, 1000).repartition(7)
+    df = ids.select(F.when(F.col("id") % 10 == 0, "t").otherwise("s").alias("g"), (F.col("id") * F.col("id") * 10**12 - 5).alias("o"))
+    for group, n in (("s", 900), ("t", 100)):
+        got = L.sequence_within(df, "g", "o").where(F.col("g") == group).orderBy("o").select("seq").collect()
+        assert [r["seq"] for r in got] == list(range(1, n + 1))

@@ -9,6 +9,7 @@ from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
 from sectorscope.sources.tables import read_table
 from sectorscope.streaming import news as S
+from sectorscope.streaming.headlines import headlines, refresh_headlines
 
 
 DAY = "2026-07-20"
@@ -31,10 +32,10 @@ def test_restarted_stream_equals_batch(spark, odd, scratch, tmp_path):
     labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
     files = sorted(os.listdir(landing))
     first = os.path.join(landing, "{" + ",".join(files[:2]) + "}")
-    S.run_refresh(spark, first + "/*.parquet", scratch, labels, max_files_per_trigger=1)
+    S.run_refresh(spark, first + "/*.parquet", scratch, max_files_per_trigger=1)
     everything = os.path.join(landing, "*", "*.parquet")
-    S.run_refresh(spark, everything, scratch, labels, max_files_per_trigger=1)
-    S.run_refresh(spark, everything, scratch, labels, max_files_per_trigger=1)
+    S.run_refresh(spark, everything, scratch, max_files_per_trigger=1)
+    S.run_refresh(spark, everything, scratch, max_files_per_trigger=1)
 
     batch_dedup = A.dedup_articles(read_table(spark, odd, "news_articles"), "2026-07-20")
     assert sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect())) == sorted(map(tuple, C.daily_counts(batch_dedup).collect()))
@@ -47,18 +48,49 @@ def test_restarted_stream_equals_batch(spark, odd, scratch, tmp_path):
 def test_replayed_batch_changes_nothing(spark, odd, scratch):
     labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
     batch = read_table(spark, odd, "news_articles")
-    S.merge_batch(spark, batch, 0, scratch, labels)
+    S.merge_batch(spark, batch, 0, scratch)
     before = sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect()))
     mix = sorted(map(tuple, S.event_mix(spark, scratch, DAY, labels).collect()))
-    S.merge_batch(spark, batch, 0, scratch, labels)
+    S.merge_batch(spark, batch, 0, scratch)
     assert sorted(map(tuple, S.daily_counts(spark, scratch, DAY).collect())) == before
     assert sorted(map(tuple, S.event_mix(spark, scratch, DAY, labels).collect())) == mix
 
 
 def test_a_later_run_date_needs_no_second_pass(spark, odd, scratch):
-    labels = L.best_labels(L.label_rows(read_table(spark, odd, "classifier_replies"))).drop("label_fallback")
     articles = read_table(spark, odd, "news_articles")
-    S.merge_batch(spark, articles, 0, scratch, labels)
+    S.merge_batch(spark, articles, 0, scratch)
     for day in ("2026-07-20", "2026-07-27"):
         expected = C.daily_counts(A.dedup_articles(articles, day)).collect()
         assert sorted(map(tuple, S.daily_counts(spark, scratch, day).collect())) == sorted(map(tuple, expected))
+
+
+def test_replies_that_arrive_after_their_articles(spark, odd, scratch):
+    articles, replies = (read_table(spark, odd, name) for name in ("news_articles", "classifier_replies"))
+    S.merge_batch(spark, articles, 0, scratch)
+    for seen in (replies.where("batch_id % 3 = 0"), replies):
+        rows = L.label_rows(seen)
+        expected = C.event_mix(L.relevant_articles(A.dedup_articles(articles, DAY), rows)).collect()
+        got = S.event_mix(spark, scratch, DAY, L.best_labels(rows).drop("label_fallback")).collect()
+        assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+
+
+def test_headline_state_recognises_late_copies_after_a_restart(spark, odd, scratch, tmp_path):
+    landing = str(tmp_path / "landing")
+    _split(spark, odd, landing, 4)
+    files = sorted(os.listdir(landing))
+    articles = read_table(spark, odd, "news_articles")
+    # The feed ends with copies of the stories of the last 40 days, made for this test. None of them may appear again.
+    last = articles.agg(F.max("ingested_at")).first()[0]
+    late = articles.where(F.col("ingested_at") > F.lit(last) - F.expr("interval 40 days")).withColumns(
+        {"article_id": F.col("article_id") + 10_000_000, "ingested_at": F.lit(last)}
+    )
+    refresh_headlines(spark, os.path.join(landing, "{" + ",".join(files[:2]) + "}", "*.parquet"), scratch, 1)
+    late.coalesce(1).write.parquet(os.path.join(landing, "part99"))
+    for _ in range(2):
+        refresh_headlines(spark, os.path.join(landing, "*", "*.parquet"), scratch, 1)
+    for day in (DAY, "2026-07-27"):
+        everything = A.with_fingerprint(A.clean_articles(articles.union(late), day), day)
+        groups = {tuple(r)[:3]: r[3] for r in everything.groupBy("sector_id", "title_key", "bucket").agg(F.collect_set("article_id")).collect()}
+        got = headlines(spark, scratch, day).collect()
+        assert len(got) == len(groups) and all(r.article_id in groups[tuple(r)[:3]] for r in got)
+    assert spark.read.parquet(f"{scratch}/headlines").where("article_id >= 10000000").isEmpty()
