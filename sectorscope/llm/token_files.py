@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.llm import rans
 from sectorscope.llm.tables import read_text_table, texts_of, written
-from sectorscope.llm.tokens import PieceTokenizer, vocabulary
+from sectorscope.llm.tokens import vocabulary, worker_tokenizer
 from sectorscope.session import run_folder
 
 #: Ids of a block, about; a longer document is a block of its own.
@@ -30,7 +30,7 @@ TOKEN_COLUMNS = "part int, doc_id {}, before long, width int, ids binary"
 
 def encode_texts(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Ids of each text, ``width`` bytes each, with its partition and the ids before it there."""
-    tokenizer, part, before = PieceTokenizer(definition), TaskContext.get().partitionId(), 0
+    tokenizer, part, before = worker_tokenizer(definition), TaskContext.get().partitionId(), 0
     for batch in batches:
         for rows, ids, at in tokenizer.encode(batch.column("text"), end_id):
             raw = ids.astype("<u4" if ids.max(initial=0) > 0xFFFF else "<u2").tobytes()

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,9 @@ class PieceTokenizer:
             flat = self._ids[np.arange(ends[-1]) + np.repeat(self._starts[index] - ends[:-1], sizes)]
             closing = ends[words.first[1:]]
             yield words.rows, np.insert(flat, closing, end_id), np.append(0, closing + np.arange(1, len(closing) + 1))
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> PieceTokenizer:
+    """The tokenizer of this worker process. Later tasks find the pieces that earlier ones have encoded."""
+    return PieceTokenizer(definition)
