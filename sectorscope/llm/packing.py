@@ -1,7 +1,8 @@
 """Packing documents into training sequences by lexical retrieval.
 
-Documents are dealt by content into shards of a few million tokens: a tree of splits, learnt from a sample,
-keeps those with similar terms together. Each shard has a BM25 inverted index over its documents, with
+Documents are dealt by content into shards of at most a few million tokens: a tree of splits, learnt from a sample,
+puts those with similar terms into one leaf. The leaves are then measured, and those below one node of the tree
+are joined if they fit into a shard. Each shard has a BM25 inverted index over its documents, with
 term frequencies of the whole corpus. A sequence starts with a seed
 document. The index returns the seed's nearest neighbours that are still unused, and they fill the
 sequence, best first. The one that no longer fits is cut, and its rest is the next seed. So only
@@ -25,6 +26,8 @@ from sectorscope.llm.tokens import vocabulary
 
 SEQUENCE = 2048
 SHARD_TOKENS = 4_000_000
+#: Leaves of the tree for each shard.
+LEAVES = 4
 #: BM25's saturation of repeated terms and its correction for length.
 K1, B = 1.2, 0.75
 #: Numbers that stand for a document's terms when it is dealt to a shard.
@@ -113,7 +116,26 @@ def _dealt(batches: Iterator[pa.RecordBatch], tree: tuple, rarity: np.ndarray) -
         # By place, not by id, so rows that share an id spread too.
         part, before = (batch.column(n).to_numpy().astype(np.uint64) for n in ("part", "before"))
         shard = shards_of(tree, _outlines(batch, rarity, axes), mix(mix(part + np.uint64(1)) ^ before))
-        yield batch.append_column("shard", pa.array(shard, pa.int64()))
+        yield batch.append_column("leaf", pa.array(shard, pa.int64()))
+
+
+def join_leaves(tree: tuple, sizes: dict[int, int], limit: int) -> list[tuple[int, int, int]]:
+    """``(leaf, shard, ways)``: the leaves below a node share a shard if their ids fit into ``limit``.
+
+    A leaf that is too large alone is dealt evenly to ``ways`` shards, with some room, as documents differ in length.
+    """
+    def joined(node: tuple) -> list[list[int]]:
+        parts = [[leaf] for leaf in range(*node)] if len(node) == 2 else joined(node[2]) + joined(node[3])
+        every = sum(parts, [])
+        return [every] if sum(sizes.get(leaf, 0) for leaf in every) <= limit else parts
+
+    out, shard = [], 0
+    for leaves in joined(tree):
+        size = sum(sizes.get(leaf, 0) for leaf in leaves)
+        ways = 1 if size <= limit else -(-5 * size // (4 * limit))
+        out += [(leaf, shard, ways) for leaf in leaves]
+        shard += ways
+    return out
 
 
 class ShardIndex:
@@ -215,7 +237,7 @@ def _pack(shard: pa.Table, rarity: np.ndarray) -> pa.Table:
     })
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """All texts, tokenised and cut into sequences of ``SEQUENCE`` ids.
 
     Returns one row per piece: ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``. Every id
@@ -225,7 +247,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
     definition, kind = vocabulary(tokenizer_file), dict(docs.dtypes)["doc_id"]
     tokens = written(texts_of(docs).mapInArrow(lambda it: encode_texts(it, definition, end_id), TOKEN_COLUMNS.format(kind)))
     size = tokens.agg(F.count("*").alias("docs"), F.sum(F.octet_length("ids") / F.col("width")).alias("ids")).first()
-    shards = int((size["ids"] or 0) // SHARD_TOKENS) + 1
+    shards = int((size["ids"] or 0) // shard_tokens) + 1
     # One row for each id of the vocabulary.
     terms = tokens.select("width", "ids").mapInArrow(_documents_with_term, "id long, docs long").groupBy("id").agg(
         F.sum("docs").alias("docs")).toPandas()
@@ -237,8 +259,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFra
         sample = some.select("width", "ids").mapInArrow(lambda it: _sampled(it, rarity), "size long, outline binary").toPandas()
         outlines = np.frombuffer(b"".join(sample["outline"]), np.float16).reshape(-1, DIMENSIONS).astype(np.float32)
         sizes = sample["size"].to_numpy(np.float64)
-        tree = split_by_content(outlines, sizes * (size["ids"] / SHARD_TOKENS / max(sizes.sum(), 1)))
-        dealt = tokens.mapInArrow(lambda it: _dealt(it, tree, rarity), f"{TOKEN_COLUMNS.format(kind)}, shard long")
+        tree = split_by_content(outlines, sizes * (LEAVES * size["ids"] / shard_tokens / max(sizes.sum(), 1)))
+        placed = written(tokens.mapInArrow(lambda it: _dealt(it, tree, rarity), f"{TOKEN_COLUMNS.format(kind)}, leaf long"))
+        measured = placed.groupBy("leaf").agg(F.sum(F.octet_length("ids") / F.col("width")).cast("long")).collect()
+        # One row for each leaf, so for about a million ids.
+        leaves = docs.sparkSession.createDataFrame(join_leaves(tree, dict(measured), shard_tokens), "leaf long, first long, ways long")
+        turn = F.pmod(F.xxhash64("part", "before"), F.col("ways"))
+        dealt = placed.join(F.broadcast(leaves), "leaf").withColumn("shard", F.col("first") + turn).drop("leaf", "first", "ways")
     else:
         dealt = tokens.withColumn("shard", F.lit(0))
     return dealt.groupBy("shard").applyInArrow(

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from sectorscope.llm import packing, rans
+from sectorscope.llm import rans
 from sectorscope.llm.packing import SEQUENCE, ShardIndex, pack_documents, pack_shard
 from sectorscope.llm.token_files import read_token_files, write_token_files
 from sectorscope.llm.tokens import PieceTokenizer, vocabulary
@@ -98,11 +98,19 @@ def test_every_term_of_a_seed_counts():
     assert ShardIndex(texts, rarity).nearest(0, np.array([True, False, False, False])).tolist() == [3, 1, 2]
 
 
-def test_related_texts_share_a_shard(table, monkeypatch):
-    monkeypatch.setattr(packing, "SHARD_TOKENS", 6000)
+def test_related_texts_share_a_shard(table):
     subjects = ["red green blue yellow", "bread cheese apple soup", "river mountain lake forest", "piano violin drum flute"]
     rows = [(i, " ".join(subjects[i % 4].split()[(i + j * j) % 4] for j in range(100))) for i in range(200)]
     shards = defaultdict(set)
-    for p in pack_documents(table(rows), WORD_VOCABULARY, 1).collect():
+    for p in pack_documents(table(rows), WORD_VOCABULARY, 1, 6000).collect():
         shards[p.sequence_id >> 32].add(p.doc_id % 4)
     assert len(shards) >= 4 and all(len(own) == 1 for own in shards.values())
+
+
+def test_no_shard_exceeds_its_limit(table):
+    rows = [(i, words(i % 7 * 100, 20 + i % 50)) for i in range(300)] + [(i, "the same text " * 20) for i in range(300, 700)]
+    sizes = defaultdict(int)
+    for p in pack_documents(table(rows), WORD_VOCABULARY, 1, 5000).collect():
+        sizes[p.sequence_id >> 32] += p.length
+    assert sum(sizes.values()) == sum(len(plain_ids(t, 1)) for _, t in rows)
+    assert len(sizes) > 10 and max(sizes.values()) <= 5000
