@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -33,8 +33,8 @@ al como con de del el es las lo los más no para por se su una y
 #: One in so many other words, chosen by hash, is an anchor too, for texts that have few common words.
 SPARE = 8
 CHAIN = 3
-#: Texts with fewer words have too few chains; each of their words is a signature.
-SHORT = 48
+#: So many first words of a text are signatures too, as short texts have few chains.
+FIRST_WORDS = 48
 #: Hashes kept of a set. Sets up to this size are compared exactly, larger ones within about 0.06.
 KEPT = 64
 #: Similarities that can't exceed this by length alone count as 0.
@@ -48,8 +48,8 @@ def _hashes_of(words: list[str]) -> np.ndarray:
 def spot_signatures(column: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct signatures of each text.
 
-    Case of A-Z and ASCII punctuation don't count. Short texts and those without a whole chain have their
-    single words as signatures, and a text without words has none.
+    Case of A-Z and ASCII punctuation don't count. A text's chains and its first words are signatures at every length, so
+    a text stays like itself when words are added. A text without words has none.
     """
     anchors = _hashes_of(ANCHORS)
     for words in split_words(column, lower=True, kinds=ALNUM):
@@ -64,7 +64,7 @@ def spot_signatures(column: pa.Array) -> Iterator[np.ndarray]:
         chains = run_hashes(words.hashes[content], first, first + CHAIN) ^ words.hashes[spots]
         bounds = np.searchsorted(spots, words.first)
         for a, b, start, end in zip(bounds[:-1], bounds[1:], words.first[:-1], words.first[1:], strict=True):
-            yield np.unique(chains[a:b] if b > a and end - start >= SHORT else words.hashes[start:end])
+            yield np.unique(np.concatenate([chains[a:b], words.hashes[start : min(end, start + FIRST_WORDS)]]))
 
 
 def fingerprint(signatures: np.ndarray) -> str:
@@ -142,6 +142,22 @@ def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _compare(batch.column("doc_id"), *(batch.column(n).to_pylist() for n in ("text", "following")))
 
 
+def _range_of(column: Column, bounds: list, first: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are at or below a value, by binary search; 0 for null."""
+    if not bounds:
+        return F.lit(first)
+    middle = len(bounds) // 2
+    above = _range_of(column, bounds[middle + 1 :], first + middle + 1)
+    return F.when(column >= F.lit(bounds[middle]), above).otherwise(_range_of(column, bounds[:middle], first))
+
+
+def _bounds(docs: DataFrame, parts: int) -> list:
+    """Ids that cut ``docs`` into about equal ranges, from a sample of a hundred ids for each."""
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
+    sample = sorted(row[0] for row in ids.sample(min(1.0, 100 * parts / max(ids.count(), 1)), seed=1).collect())
+    return sorted({sample[len(sample) * i // parts] for i in range(1, parts)}) if sample else []
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprints of all texts, and how far they tell an edit from another text.
 
@@ -151,9 +167,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     rows that share one follow each other in any order.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    # With a given number of partitions, both branches below see the same ones.
+    # Both branches below read the rows in this order. It depends on the rows alone, so they agree even if Spark sorts twice.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = texts_of(docs).repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    place = _range_of(F.col("doc_id"), _bounds(docs, parts))
+    ordered = texts_of(docs).repartitionById(parts, place).sortWithinPartitions("doc_id", "text")
     columns = (
         f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"
