@@ -49,7 +49,7 @@ def with_rule(urls: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
                                   "ending string, start string, rule string, verdict string")
     labels = F.split("host", r"\.")
     endings = urls.select("host").distinct().select(
-        "host", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, 1000), "."))).alias("ending"))
+        "host", F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("ending"))
     fitting = endings.join(broadcast_bounded(table), "ending").groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct(F.length("rule").alias("size"), "rule", "start", "verdict")), asc=False).alias("rules"))
     joined = urls.join(broadcast_bounded(fitting), "host", "left")
