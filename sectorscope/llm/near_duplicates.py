@@ -7,12 +7,13 @@ ones go on to new trees that are one level deeper. Deeper trees part more pairs,
 them, and at any depth even pairs at the threshold meet in one with near certainty.
 
 * Equal sets count as one; only the first document of each goes on.
-* First, every document is linked to the first one of its nodes. That joins almost all of a large
-  group of near copies with one link each.
+* First, every document is compared with one central document of its nodes. That joins almost all of a
+  large group of near copies with one link each.
 * Nodes whose documents are then all in one component are done. In the others, the documents
   outside the largest component are compared with everyone, in blocks of bounded size. So a
   component of any size takes part without all its pairs, and none of its documents is left out.
-* Signatures only choose which pairs to look at. Every link is confirmed on the full sets.
+* Signatures only choose which pairs to look at. Every link is confirmed on the full sets. Blocks return
+  the links that join components, never their pairs.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sectorscope.llm.components import connected_components
-from sectorscope.llm.hashing import Words, mix, run_hashes, split_words
+from sectorscope.llm.hashing import Words, mix, run_hashes, split_words, text_bytes
 from sectorscope.llm.tables import read_text_table, rows_with_ids, texts_of, written
 
 TREES = 16
@@ -39,6 +40,8 @@ FIRST_LEVEL = 3
 DEEPER_TREES = {4: 30, 5: 44, 6: 64, 7: 95, 8: 142}
 #: Documents of a node on either side of one block of comparisons.
 BLOCK = 128
+#: Shingles of the full sets that are compared in one task at a time, twice.
+GROUP_SHINGLES = 1_000_000
 #: Similarity is estimated from all 128 smallest hashes with a deviation of 0.035 at 0.8; pairs
 #: estimated at this much below the threshold are still looked at.
 MARGIN = 0.16
@@ -90,6 +93,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 "low": pa.ListArray.from_arrays(
                     np.arange(len(sets) + 1, dtype=np.int32) * len(_SEEDS), low.reshape(-1).view(np.int32)
                 ),
+                "sketch": [row.tobytes() for row in low.astype(np.uint16)],
             })
 
 
@@ -116,64 +120,177 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, threshold: float)
     return written(checked.where(F.col("jaccard") >= threshold - 1e-12).select("a", "b"))
 
 
-def _node(level: int):
-    """One key per tree: the smallest hashes of its first ``level`` levels."""
-    trees = F.sequence(F.lit(0), F.lit(TREES - 1))
-    return F.transform(trees, lambda t: F.xxhash64(t, F.slice("low", t * LEVELS + 1, level)))
+def _trees(level: int) -> list[list[int]]:
+    """The functions whose smallest hashes name a document's node, for each tree of a level."""
+    if level not in DEEPER_TREES:
+        return [list(range(t * LEVELS, t * LEVELS + level)) for t in range(TREES)]
+    draw = np.random.default_rng(level)
+    return [sorted(draw.choice(len(_SEEDS), level, replace=False).tolist()) for _ in range(DEEPER_TREES[level])]
 
 
-def _deeper_node(level: int) -> Column:
-    """One key for each of the level's own trees: the smallest hashes under ``level`` functions drawn for it."""
-    draw = np.random.default_rng(level)
-    drawn = [sorted(draw.choice(len(_SEEDS), level, replace=False).tolist()) for _ in range(DEEPER_TREES[level])]
-    trees = F.expr(f"array({', '.join(f'array({str(own)[1:-1]})' for own in drawn)})")
-    return F.transform(trees, lambda own: F.xxhash64(own, F.transform(own, lambda at: F.get("low", at))))
+def _nodes(trees: list[list[int]]) -> Column:
+    """The document's node in each tree."""
+    functions = F.expr(f"array({', '.join(f'array({str(own)[1:-1]})' for own in trees)})")
+    return F.transform(functions, lambda own: F.xxhash64(own, F.transform(own, lambda at: F.get("low", at))))
+
+
+def _stars(sets: DataFrame) -> DataFrame:
+    """One promising partner for each document: ``a, b``.
+
+    A text with few edits shares more nodes than its heavily edited copies do, and is similar to more of them.
+    So the centre of a node is the document that meets most others in all its nodes.
+    """
+    trees = [list(range(t * LEVELS, t * LEVELS + FIRST_LEVEL + 1)) for t in range(TREES)]
+    nodes = sets.select("doc_id", F.explode(_nodes(trees)).alias("node"))
+    crowds = nodes.groupBy("node").agg(F.count("*").alias("docs")).where("docs > 1")
+    shared = written(nodes.join(crowds, "node"))
+    met = shared.groupBy("doc_id").agg(F.sum("docs").alias("met"))
+    centres = shared.join(met, "doc_id").groupBy("node").agg(F.max(F.struct("met", "doc_id")).alias("centre"))
+    return shared.join(centres, "node").where("doc_id != centre.doc_id").groupBy(F.col("doc_id").alias("a")).agg(
+        F.mode("centre.doc_id", deterministic=True).alias("b"))
+
+
+def _similar_looking(
+    batches: Iterator[pa.RecordBatch], trees: list[list[int]], threshold: float, most: int
+) -> Iterator[pa.RecordBatch]:
+    """Documents of each block with the partners that they must be compared with on full sets.
+
+    A pair counts in the first tree where it meets. Documents that are compared together form a ``set_group`` with at most
+    ``2 * most`` shingles, or two documents.
+    """
+    for batch in batches:
+        out = {"set_group": [], "doc_id": [], "component": [], "partners": []}
+        lists = batch.column("docs")
+        rows = lists.flatten()
+        ids, components, sizes, own = (rows.field(n) for n in ("doc_id", "component", "n_shingles", "own"))
+        kind = components.dictionary_encode().indices.to_numpy()
+        sizes, own = sizes.to_numpy(), own.to_numpy()
+        sketches = text_bytes(rows.field("sketch"))[0].view(np.uint16).reshape(-1, len(_SEEDS))
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        keys = zip(*(batch.column(n).to_pylist() for n in ("tree", "node", "i", "j")), strict=True)
+        for end, count, (tree, node, i, j) in zip(ends, np.diff(ends, prepend=0), keys, strict=True):
+            at = slice(end - count, end)
+            size, side = sizes[at], own[at]
+            a, b = np.triu_indices(count, 1)
+            look = (kind[at][a] != kind[at][b]) & (np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b]))
+            if i != j:
+                look &= side[a] != side[b]
+            a, b = a[look], b[look]
+            if not len(a):
+                continue
+            same = sketches[at][a] == sketches[at][b]
+            alike = same.sum(1)
+            look = alike >= (threshold - MARGIN) * len(_SEEDS)
+            for earlier in trees[:tree]:
+                look &= ~same[:, earlier].all(1)
+            order = np.flatnonzero(look)
+            order = order[np.argsort(-alike[order], kind="stable")]
+            a, b = a[order], b[order]
+            part = np.zeros(count, np.int64)
+            involved = np.unique(np.concatenate([a, b]))
+            part[involved] = np.cumsum(size[involved]) // most
+            for p, q in sorted(set(zip(part[a].tolist(), part[b].tolist(), strict=True))):
+                here = (part[a] == p) & (part[b] == q)
+                partners = {}
+                for x, y in zip(a[here].tolist(), b[here].tolist(), strict=True):
+                    partners.setdefault(x, []).append(y)
+                    partners.setdefault(y, [])
+                for x, others in partners.items():
+                    out["set_group"].append(f"{node}/{i}/{j}/{p}/{q}")
+                    out["doc_id"].append(at.start + x)
+                    out["partners"].append(at.start + np.array(others, np.int64))
+        taken = np.array(out["doc_id"], np.int64)
+        first = np.cumsum([0, *map(len, out["partners"])]).astype(np.int32)
+        yield pa.RecordBatch.from_pydict({
+            "set_group": pa.array(out["set_group"], pa.string()),
+            "doc_id": ids.take(pa.array(taken)),
+            "component": components.take(pa.array(taken)),
+            "partners": pa.ListArray.from_arrays(first, ids.take(pa.array(np.concatenate([*out["partners"], np.zeros(0, np.int64)])))),
+        })
+
+
+def _links_within(group: pa.Table, threshold: float) -> pa.Table:
+    """Links between components that full sets confirm; pairs that earlier links have joined are left out."""
+    ids = group["doc_id"].to_pylist()
+    sets = dict(zip(ids, (s.values.to_numpy() for s in group["shingles"]), strict=True))
+    component = dict(zip(ids, group["component"].to_pylist(), strict=True))
+    joined = {c: c for c in component.values()}
+
+    def top(c):
+        while joined[c] != c:
+            c = joined[c] = joined[joined[c]]
+        return c
+
+    a, b = [], []
+    for x, partners in zip(ids, group["partners"].to_pylist(), strict=True):
+        for y in partners:
+            p, q = top(component[x]), top(component[y])
+            if p != q:
+                both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                # Multiplied out, since 0.8 itself has no exact binary form.
+                if both >= (threshold - 1e-12) * (len(sets[x]) + len(sets[y]) - both):
+                    joined[p] = q
+                    a.append(x)
+                    b.append(y)
+    kind = group.schema.field("doc_id").type
+    return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
+
+
+def _compared(blocks: DataFrame, texts: DataFrame, trees: list[list[int]], size: int, threshold: float) -> DataFrame:
+    """Confirmed links ``a, b`` between documents of the same block."""
+    kind = dict(texts.dtypes)["doc_id"]
+    alike = written(blocks.mapInArrow(
+        lambda it: _similar_looking(it, trees, threshold, GROUP_SHINGLES),
+        f"set_group string, doc_id {kind}, component {kind}, partners array<{kind}>",
+    ))
 
+    @arrow_udf("array<long>")
+    def shingles(text: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for s in shingle_sets(text, size)], pa.list_(pa.int64()))
 
-def _worth_a_look(a: Column, b: Column, threshold: float) -> Column:
-    """Different components, and sizes and signatures that allow the threshold."""
-    fits = F.least(a["n_shingles"], b["n_shingles"]) >= threshold * F.greatest(a["n_shingles"], b["n_shingles"])
-    equal = F.size(F.filter(F.zip_with(a["low"], b["low"], lambda x, y: x == y), lambda same: same))
-    return (a["component"] != b["component"]) & fits & (equal >= (threshold - MARGIN) * len(_SEEDS))
+    few = rows_with_ids(texts, written(alike.select("doc_id").distinct()))
+    full = written(few.select("doc_id", shingles("text").alias("shingles")))
+    return written(alike.join(full, "doc_id").groupBy("set_group").applyInArrow(
+        lambda group: _links_within(group, threshold), f"a {kind}, b {kind}").distinct())
 
 
-def _open_pairs(sets: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different components that meet in a node and look similar enough."""
+def _remaining_links(sets: DataFrame, components: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Links between different components, from comparing all documents that meet in a node."""
     placed = written(
         sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component", F.coalesce("component", "doc_id"))
+        .select("doc_id", "n_shingles", "low", "sketch", F.coalesce("component", "doc_id").alias("component"))
     )
     found = None
-    waiting = placed.select("doc_id", "component", F.explode(_node(FIRST_LEVEL)).alias("node"))
+    docs = placed
     for level in range(FIRST_LEVEL, LEVELS + 1):
+        trees = _trees(level)
+        waiting = docs.select("doc_id", "component", F.posexplode(_nodes(trees)).alias("tree", "node"))
         parts = waiting.groupBy("node", "component").agg(F.count("*").alias("docs"))
         nodes = written(parts.groupBy("node").agg(
             F.max(F.struct("docs", "component")).alias("main"), F.sum("docs").alias("docs"), F.count("*").alias("parts")
         ).where("parts > 1").select("node", F.col("main.component").alias("main"), F.col("main.docs").alias("inside"),
                                     (F.col("docs") - F.col("main.docs")).alias("outside")))
         ready = nodes if level == LEVELS else nodes.where(F.col("outside") <= BLOCK)
-        # Blocks 0 to `outer` - 1 hold the documents outside the largest component, the others those inside.
+        # Parts 0 to `outer` - 1 hold the documents outside the largest component, the others those inside. Each block
+        # compares two parts, or one part with itself. A small node is one part.
+        small = F.col("inside") + F.col("outside") <= BLOCK
+        outer, inner = (F.ceil(F.col(n) / BLOCK).cast("int") for n in ("outside", "inside"))
         rows = waiting.join(ready, "node").select(
-            "node", "doc_id", (F.col("component") == F.col("main")).alias("is_main"),
-            F.ceil(F.col("outside") / BLOCK).cast("int").alias("outer"), F.ceil(F.col("inside") / BLOCK).cast("int").alias("inner"),
-        )
+            "tree", "node", "doc_id", (~small & (F.col("component") == F.col("main"))).alias("is_main"),
+            F.when(small, 1).otherwise(outer).alias("outer"), F.when(small, 0).otherwise(inner).alias("inner"))
         deal = F.xxhash64("doc_id", "node")
         own = F.when(F.col("is_main"), F.col("outer") + F.pmod(deal, "inner")).otherwise(F.pmod(deal, "outer")).cast("int")
-        rows = rows.withColumn("own", own)
-        sides = placed.select("doc_id", "component", "n_shingles", "low")
-        left = rows.where("not is_main").select(
-            "node", "doc_id", F.col("own").alias("i"), F.explode(F.expr("sequence(own, outer + inner - 1)")).alias("j"))
-        right = rows.select("node", "doc_id", F.explode(F.expr("sequence(0, least(own, outer - 1))")).alias("i"), F.col("own").alias("j"))
-        a, b = (side.join(sides, "doc_id").select("node", "i", "j", F.struct(*sides.columns).alias(n)) for side, n in ((left, "a"), (right, "b")))
-        pairs = a.join(b, ["node", "i", "j"]).where(_worth_a_look(F.col("a"), F.col("b"), threshold)).select(
-            F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
-        pairs = written(pairs.distinct())
-        found = pairs if found is None else found.union(pairs)
+        others = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("inner")))
+        rows = rows.withColumn("own", own).withColumn("other", F.explode(others))
+        blocks = rows.join(placed.select("doc_id", "component", "n_shingles", "sketch"), "doc_id").groupBy(
+            "tree", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+        ).agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "own", "sketch")).alias("docs")).where(F.size("docs") > 1)
+        links = _compared(blocks, texts, trees, size, threshold)
+        found = links if found is None else found.union(links)
         crowded = written(nodes.where(F.col("outside") > BLOCK).select("node"))
         if level == LEVELS or crowded.isEmpty():
-            return found.distinct()
-        docs = written(waiting.join(crowded, "node").select("doc_id").distinct())
-        waiting = placed.join(docs, "doc_id").select("doc_id", "component", F.explode(_deeper_node(level + 1)).alias("node"))
+            break
+        docs = placed.join(written(waiting.join(crowded, "node").select("doc_id").distinct()), "doc_id")
     return found
 
 
@@ -189,23 +306,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     id_type = dict(docs.dtypes)["doc_id"]
     every = written(texts.mapInArrow(
         lambda it: _signatures(it, shingle_words),
-        f"doc_id {id_type}, n_shingles long, set_a long, set_b long, low array<int>",
+        f"doc_id {id_type}, n_shingles long, set_a long, set_b long, low array<int>, sketch binary",
     ))
     key = ["n_shingles", "set_a", "set_b"]
-    sets = written(every.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "low")).alias("first")).select(
-        *key, "first.doc_id", "first.low"))
-
-    nodes = sets.select("doc_id", F.explode(_node(FIRST_LEVEL + 1)).alias("node"))
-    centres = nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("docs")).where("docs > 1")
-    stars = nodes.join(centres, "node").where("a < doc_id").groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
-    links = _confirmed(stars.select("a", "b"), texts, shingle_words, threshold)
-    more = _confirmed(_open_pairs(sets, connected_components(links), threshold), texts, shingle_words, threshold)
+    sets = written(every.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "low", "sketch")).alias("first")).select(
+        *key, "first.*"))
+
+    links = _confirmed(_stars(sets), texts, shingle_words, threshold)
+    more = _remaining_links(sets, connected_components(links), texts, shingle_words, threshold)
     components = connected_components(links.union(more)).select(F.col("node").alias("first_id"), "component")
 
     named = sets.select(*key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left").select(
         *key, F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return every.drop("low").join(named, key, "left").select(
+    return every.drop("low", "sketch").join(named, key, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
