@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from sectorscope.llm.components import connected_components
-from sectorscope.llm.hashing import Words, mix, run_hashes, split_words, text_bytes
+from sectorscope.llm.hashing import Words, mix, run_hashes, split_words
 from sectorscope.llm.tables import read_text_table, rows_with_ids, texts_of, written
 
 TREES = 16
@@ -39,7 +39,10 @@ FIRST_LEVEL = 3
 #: for a pair at 0.8 to be together in one of them with probability 0.99999, as on the first level.
 DEEPER_TREES = {4: 30, 5: 44, 6: 64, 7: 95, 8: 142}
 #: Documents of a node on either side of one block of comparisons.
-BLOCK = 128
+BLOCK = 256
+#: Trees in which a document must meet a central one to be compared with it first. Similar pairs meet in 6 or more
+#: on average; those that meet in fewer are found with all others.
+STAR_MEETINGS = 4
 #: Shingles of the full sets that are compared in one task at a time, twice.
 GROUP_SHINGLES = 1_000_000
 #: Similarity is estimated from all 128 smallest hashes with a deviation of 0.035 at 0.8; pairs
@@ -93,7 +96,6 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 "low": pa.ListArray.from_arrays(
                     np.arange(len(sets) + 1, dtype=np.int32) * len(_SEEDS), low.reshape(-1).view(np.int32)
                 ),
-                "sketch": [row.tobytes() for row in low.astype(np.uint16)],
             })
 
 
@@ -146,8 +148,9 @@ def _stars(sets: DataFrame) -> DataFrame:
     shared = written(nodes.join(crowds, "node"))
     met = shared.groupBy("doc_id").agg(F.sum("docs").alias("met"))
     centres = shared.join(met, "doc_id").groupBy("node").agg(F.max(F.struct("met", "doc_id")).alias("centre"))
-    return shared.join(centres, "node").where("doc_id != centre.doc_id").groupBy(F.col("doc_id").alias("a")).agg(
-        F.mode("centre.doc_id", deterministic=True).alias("b"))
+    meetings = shared.join(centres, "node").where("doc_id != centre.doc_id").groupBy(
+        F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).agg(F.count("*").alias("times"))
+    return meetings.where(F.col("times") >= STAR_MEETINGS).groupBy("a").agg(F.max(F.struct("times", "b")).alias("best")).select("a", "best.b")
 
 
 def _similar_looking(
@@ -165,7 +168,7 @@ def _similar_looking(
         ids, components, sizes, own = (rows.field(n) for n in ("doc_id", "component", "n_shingles", "own"))
         kind = components.dictionary_encode().indices.to_numpy()
         sizes, own = sizes.to_numpy(), own.to_numpy()
-        sketches = text_bytes(rows.field("sketch"))[0].view(np.uint16).reshape(-1, len(_SEEDS))
+        sketches = rows.field("sketch").flatten().to_numpy().reshape(-1, len(_SEEDS))
         ends = np.cumsum(lists.value_lengths().to_numpy())
         keys = zip(*(batch.column(n).to_pylist() for n in ("tree", "node", "i", "j")), strict=True)
         for end, count, (tree, node, i, j) in zip(ends, np.diff(ends, prepend=0), keys, strict=True):
@@ -256,9 +259,11 @@ def _compared(blocks: DataFrame, texts: DataFrame, trees: list[list[int]], size:
 
 def _remaining_links(sets: DataFrame, components: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links between different components, from comparing all documents that meet in a node."""
+    # Half of each hash is enough to tell whether two are equal.
+    sketch = F.transform("low", lambda x: (x.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short"))
     placed = written(
         sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", "low", "sketch", F.coalesce("component", "doc_id").alias("component"))
+        .select("doc_id", "n_shingles", "low", sketch.alias("sketch"), F.coalesce("component", "doc_id").alias("component"))
     )
     found = None
     docs = placed
@@ -306,10 +311,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     id_type = dict(docs.dtypes)["doc_id"]
     every = written(texts.mapInArrow(
         lambda it: _signatures(it, shingle_words),
-        f"doc_id {id_type}, n_shingles long, set_a long, set_b long, low array<int>, sketch binary",
+        f"doc_id {id_type}, n_shingles long, set_a long, set_b long, low array<int>",
     ))
     key = ["n_shingles", "set_a", "set_b"]
-    sets = written(every.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "low", "sketch")).alias("first")).select(
+    sets = written(every.where("n_shingles > 0").groupBy(*key).agg(F.min(F.struct("doc_id", "low")).alias("first")).select(
         *key, "first.*"))
 
     links = _confirmed(_stars(sets), texts, shingle_words, threshold)
@@ -319,7 +324,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     named = sets.select(*key, F.col("doc_id").alias("first_id")).join(components, "first_id", "left").select(
         *key, F.coalesce("component", "first_id").alias("component"))
     component = F.coalesce("component", "doc_id")
-    return every.drop("low", "sketch").join(named, key, "left").select(
+    return every.drop("low").join(named, key, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
     )
 
