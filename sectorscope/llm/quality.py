@@ -6,6 +6,10 @@ good ones add to it, and never lets that estimate fall below zero. With squared
 the features only through sums of their products. So one pass over all documents gathers these
 sums, and the risk is then minimised exactly as if every document were at hand.
 
+No bad example is needed. The share of good texts among all (the class prior) is the lowest ratio, over all
+scores, of the share of all texts above a score to the share of trusted texts above it. Each text's score in
+that estimate comes from a model that hasn't seen the text, since a model favours the texts it learnt from.
+
 The features describe a text's shape: the shares of kinds of characters, repeated words, word lengths.
 Each is cut into steps at quantiles of the whole corpus, so the model can follow any curve.
 """
@@ -16,13 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, FloatType
 
 from sectorscope.llm.hashing import mix, split_words
-from sectorscope.llm.linear import sigmoid
 from sectorscope.llm.tables import read_text_table, texts_of, written
 
 #: Kinds of bytes whose shares are features: letters by case, digits, white space, marks, and all else.
@@ -35,6 +38,10 @@ SHAPES = len(_GROUPS) + 6
 STEPS = 8
 #: The score from which a text counts as good.
 GOOD = 0.7
+#: Parts of the corpus, each scored by a model of the others to estimate the class prior.
+FOLDS = 4
+#: Weight penalty, over the root of the number of trusted texts.
+PENALTY = 0.3
 
 
 def text_shapes(column: pa.Array) -> Iterator[np.ndarray]:
@@ -79,15 +86,17 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _products(batches: Iterator[pa.RecordBatch], cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sums of products of the features, over all texts and over the trusted ones."""
+    """For each fold, sums of products of the features, over all texts and over the trusted ones."""
     width = SHAPES * (STEPS - 1) + 1
-    every, good = np.zeros((width, width)), np.zeros((width, width))
+    sums = np.zeros((FOLDS, 2, width, width))
     for batch in batches:
         x = _steps(_matrix(batch.column("shapes")), cuts)
-        every += x.T @ x
-        x = x[batch.column("trusted").to_numpy(zero_copy_only=False)]
-        good += x.T @ x
-    yield pa.RecordBatch.from_pydict({"sums": [np.stack([every, good]).tobytes()]})
+        fold = batch.column("fold").to_numpy()
+        trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+        for k in range(FOLDS):
+            for i, rows in enumerate((fold == k, (fold == k) & trusted)):
+                sums[k, i] += x[rows].T @ x[rows]
+    yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
 
 
 def _add(rows: pa.Table) -> pa.Table:
@@ -115,57 +124,72 @@ def fit_non_negative(every: np.ndarray, good: np.ndarray, prior: float, penalty:
     return weights
 
 
+def _fit(sums: np.ndarray, prior: float) -> np.ndarray:
+    """Weights from the sums of some folds."""
+    every, good = sums.sum(axis=0)
+    trusted = max(good[-1, -1], 1)
+    return fit_non_negative(every / max(every[-1, -1], 1), good / trusted, prior, PENALTY / np.sqrt(trusted))
+
+
+def class_prior(table: list[tuple[float, int, int]]) -> float:
+    """The share of good texts, from ``(margin, texts, trusted texts)`` of each margin; a half if none is trusted.
+
+    Where only good texts lie, the share of all texts is the prior times the share of trusted ones. Elsewhere
+    it is more. So the lowest ratio counts, with an allowance for chance where few texts are left.
+    """
+    counts = np.array([c for _, *c in sorted(table, reverse=True)], float).reshape(-1, 2)
+    totals = counts.sum(axis=0)
+    if not totals.all():
+        return 0.5
+    every, good = (counts.cumsum(axis=0) / totals)[counts[:, 1].cumsum() > 0].T
+    chance = np.sqrt(every * (1 - every) / totals[0]) + np.sqrt(good * (1 - good) / totals[1]) + 1 / totals[1]
+    lowest = np.argmin((every + chance) / good)
+    return float(np.clip(every[lowest] / good[lowest], 0.01, 0.99))
+
+
 def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Score every text: ``doc_id, score``; 0 to 1, and good from ``GOOD`` on.
 
-    ``trusted`` holds labels to learn from, ``doc_id`` and ``quality``. Only its good texts train the model.
-    Its shares of good and bad texts estimate the class prior, and place the score that parts them. Null
-    and empty texts have a score like any other. Rows that share an id are scored one by one.
+    ``trusted`` holds labels, ``doc_id`` and ``quality``. Only those of good texts (1) are used, and all others
+    change nothing. Without any good label, no text counts as good. Null and empty texts have a score like any
+    other. Rows that share an id are scored one by one.
     """
     shapes = written(texts_of(docs).select("doc_id", _shapes("text").alias("shapes")))
-    labels = trusted.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    marked = written(shapes.join(labels, "doc_id", "left").withColumn("trusted", F.coalesce(F.col("quality") == 1, F.lit(False))))
+    good = trusted.where("doc_id is not null and quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    # Equal texts share a fold, so that no model is tested on a copy of what it learnt from.
+    fold = F.pmod(F.xxhash64("shapes"), F.lit(FOLDS)).cast("int")
+    marked = written(shapes.join(good, "doc_id", "left").select(
+        "doc_id", "shapes", F.coalesce("trusted", F.lit(False)).alias("trusted"), fold.alias("fold")))
     shares = [(i + 1) / STEPS for i in range(STEPS - 1)]
     of = marked.agg(*[F.percentile_approx(F.col("shapes")[i], shares, 1000).alias(f"q{i}") for i in range(SHAPES)]).first()
     cuts = np.array([q if q is not None else [0.0] * (STEPS - 1) for q in of])
 
-    partial = marked.select("shapes", "trusted").mapInArrow(lambda it: _products(it, cuts), "sums binary")
-    groups = partial.withColumn("g", F.pmod(F.spark_partition_id(), F.lit(16))).groupBy("g").applyInArrow(_add, "sums binary")
-    sums = sum(np.frombuffer(r["sums"]) for r in groups.collect())
+    partial = marked.select("shapes", "trusted", "fold").mapInArrow(lambda it: _products(it, cuts), "sums binary")
+    groups = partial.withColumn("g", F.pmod(F.spark_partition_id(), F.lit(64))).groupBy("g").applyInArrow(_add, "sums binary")
     width = SHAPES * (STEPS - 1) + 1
-    every, good = np.reshape(sums, (2, width, width)) if np.ndim(sums) else np.zeros((2, width, width))
-    known = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    prior = (known.get(1, 0) + 1) / (known.get(1, 0) + known.get(0, 0) + 2)
-    weights = fit_non_negative(every / max(every[-1, -1], 1), good / max(good[-1, -1], 1), prior)
-
-    @arrow_udf("double")
-    def margin(shape: pa.Array) -> pa.Array:
-        return pa.array(_steps(_matrix(shape), cuts) @ weights)
-
-    scored = marked.select("doc_id", "quality", margin("shapes").alias("margin"))
-    # Margins in hundredths: a few hundred rows at any size.
-    steps = F.round(F.greatest(F.lit(-5.0), F.least(F.lit(5.0), "margin")) * 100).cast("int")
-    table = scored.where("quality is not null").groupBy("quality", steps.alias("step")).count().collect()
-    border = _best_border([(r["quality"], r["step"] / 100, r["count"]) for r in table])
-    shift = float(np.log(GOOD / (1 - GOOD)))
-    return scored.select("doc_id", (1 / (1 + F.exp(-(4 * (F.col("margin") - border) + shift)))).alias("score"))
-
-
-def _best_border(table: list[tuple[int, float, int]]) -> float:
-    """The margin that parts good from bad with the best mean accuracy of both; 0 if one is missing."""
-    total = [sum(n for q, _, n in table if q == k) for k in (0, 1)]
-    if not all(total):
-        return 0.0
-    def accuracy(at: float) -> float:
-        return sum(n / total[q] for q, m, n in table if (m >= at) == (q == 1))
-
-    margins = sorted({m for _, m, _ in table})
-    rated = [(accuracy(m), m) for m in margins]
-    best = max(a for a, _ in rated)
-    # In the middle of the stretch without texts below the best border.
-    at = min(m for a, m in rated if a == best)
-    below = [m for m in margins if m < at]
-    return (at + below[-1]) / 2 if below else at - 0.01
+    sums = np.zeros((FOLDS, 2, width, width))
+    for row in groups.toLocalIterator():
+        sums += np.frombuffer(row["sums"]).reshape(sums.shape)
+
+    def margins(weights: np.ndarray) -> Column:
+        """The margin of each text under the weights of its fold."""
+        @arrow_udf("double")
+        def margin(shape: pa.Array, fold: pa.Array) -> pa.Array:
+            return pa.array((_steps(_matrix(shape), cuts) * weights[fold.to_numpy()]).sum(axis=1))
+
+        return margin("shapes", "fold")
+
+    prior = 0.5
+    for _ in range(2):
+        unseen = margins(np.stack([_fit(np.delete(sums, k, axis=0), prior) for k in range(FOLDS)]))
+        # Margins in hundredths: at most a thousand rows at any size.
+        steps = F.round(F.greatest(F.lit(-5.0), F.least(F.lit(5.0), unseen)) * 100).cast("int")
+        table = marked.groupBy(steps.alias("step")).agg(F.count("*").alias("texts"), F.count_if("trusted").alias("good")).collect()
+        prior = class_prior([(r["step"] / 100, r["texts"], r["good"]) for r in table])
+    # The model's own border between good and bad is a margin of 0.
+    border = float(np.log(GOOD / (1 - GOOD)))
+    final = margins(np.tile(_fit(sums, prior), (FOLDS, 1)))
+    return marked.select("doc_id", (1 / (1 + F.exp(-(4 * final + border)))).alias("score"))
 
 
 def quality_query(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from sectorscope.llm.benchmark_leaks import LeakFinder, benchmark_leaks, without_leaks
 from sectorscope.llm.fingerprints import fingerprint, fingerprint_documents, likeness, spot_signatures
-from sectorscope.llm.quality import GOOD, score_quality
+from sectorscope.llm.quality import GOOD, class_prior, score_quality
 from sectorscope.llm.shards import shard_documents
 from sectorscope.llm.toxicity import toxic_documents, without_toxic
 from sectorscope.llm.urls import judge_urls, split_name
@@ -59,6 +61,22 @@ def test_quality_parts_prose_from_junk(table, spark):
     assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores.values())
     right = [(scores[i] >= GOOD) == (i % 3 > 0) for i in range(150, 300)]
     assert sum(right) >= 0.95 * len(right)
+    # Labels of bad texts aren't used.
+    again = {r.doc_id: r.score for r in score_quality(table(rows), labels.where("quality = 1")).collect()}
+    assert again == pytest.approx(scores)
+    assert not [r for r in score_quality(table(rows), labels.limit(0)).collect() if r.score >= GOOD]
+    assert score_quality(table([]), labels).count() == 0
+
+
+def test_class_prior_is_the_share_of_good_texts():
+    rng = np.random.default_rng(1)
+    for share in (0.2, 0.5, 0.9):
+        good = rng.random(20000) < share
+        margins = np.round(rng.normal(np.where(good, 1, -1), 0.5), 2)
+        trusted = good & (rng.random(20000) < 0.2)
+        table = [(m, int((margins == m).sum()), int((margins[trusted] == m).sum())) for m in np.unique(margins)]
+        assert abs(class_prior(table) - share) < 0.03
+    assert class_prior([]) == class_prior([(0.1, 5, 0)]) == 0.5
 
 
 def test_fingerprints_follow_the_overlap_of_texts(table):
