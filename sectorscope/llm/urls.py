@@ -2,8 +2,13 @@
 
 Host names run words together. Each name is split into the words that are most probable under word
 counts from all urls and page titles (unigram Viterbi). A multinomial naive Bayes model then scores
-the words of host and path. It learns from the urls themselves: hosts with a word of the seed list are
-its examples of unwanted sites, all others of wanted ones.
+the words of host and path.
+
+There are no labels, so the model learns in two steps. Hosts with a word of the seed list are the first examples
+of unwanted sites. The first model never sees the seed words, so it must tell the examples by their other words.
+What it finds unwanted is what the second model learns from. Hosts with a seed word get the benefit of the
+doubt there, and stay examples unless their other words speak clearly against it. The second model sees all
+words, so a seed word counts for as much as the company it keeps.
 """
 
 from __future__ import annotations
@@ -19,8 +24,10 @@ from pyspark.sql.functions import arrow_udf
 from sectorscope.llm.tables import read_text_table, written
 from sectorscope.sources.tables import broadcast_bounded
 
-#: Words that mark a host as an example of an unwanted site.
+#: Words that mark a host as a first example of an unwanted site.
 UNWANTED = ["ads", "adult", "bets", "casino", "escort", "lottery", "pills", "poker", "porn", "spam", "viagra", "warez", "xxx"]
+#: Odds that a host with a seed word is unwanted, before its other words are heard.
+SEED_ODDS = 9
 #: Longest word that a name is split into.
 LONGEST = 20
 #: Whole names count as words too, but a word must occur this often before names are split at it.
@@ -104,6 +111,27 @@ def segment_names(names: DataFrame, words: DataFrame) -> DataFrame:
     return names.join(found, "name", "left").select("name", parts("name", "known").alias("parts"))
 
 
+def score_words(kinds: DataFrame, bad: Column, words: Column) -> DataFrame:
+    """Add naive Bayes log odds of ``bad`` to ``kinds (host, path_words, pages, words)``.
+
+    ``evidence`` is what the words say, and ``odds`` also heeds how common bad pages are. Learns from the ``words`` of all rows, each counted once for every page. Without bad rows nothing is bad.
+    """
+    in_bad = F.when(bad, F.col("pages")).otherwise(0)
+    sizes = kinds.agg(F.sum(in_bad).alias("bad"), F.sum(F.col("pages") - in_bad).alias("good")).first()
+    if not sizes["bad"]:
+        return kinds.withColumns({"evidence": F.lit(0.0), "odds": F.lit(-1.0)})
+    terms = written(kinds.select(F.explode(words).alias("word"), "pages", in_bad.alias("in_bad")).groupBy("word").agg(
+        F.sum("in_bad").alias("bad"), F.sum(F.col("pages") - F.col("in_bad")).alias("good")))
+    sums = terms.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.coalesce(F.sum("good"), F.lit(0)).alias("good"),
+                     F.count("*").alias("words")).first()
+    odds = F.ln((F.col("bad") + 1) / (sums["bad"] + sums["words"])) - F.ln((F.col("good") + 1) / (sums["good"] + sums["words"]))
+    start = math.log(sizes["bad"] / max(sizes["good"], 1))
+    scored = kinds.select("host", "path_words", F.explode(words).alias("word")).join(
+        terms.select("word", odds.alias("odds")), "word").groupBy("host", "path_words").agg(F.sum("odds").alias("sum"))
+    evidence = F.coalesce("sum", F.lit(0.0))
+    return kinds.join(scored, ["host", "path_words"], "left").select(*kinds.columns, evidence.alias("evidence"), (evidence + start).alias("odds"))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Sequence[str] = UNWANTED) -> DataFrame:
     """A verdict for every row of ``pages (page_id, url, html)``.
 
@@ -126,24 +154,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], unwanted: Seq
     keyed = urls.withColumn("path_words", F.array_join(F.array_distinct(_words(F.col("path"))), " "))
     kinds = keyed.groupBy("host", "path_words").agg(F.count("*").alias("pages")).join(host_words, "host", "left")
     words = F.concat(F.coalesce("words", F.array().cast("array<string>")), F.filter(F.split("path_words", " "), lambda w: w != ""))
-    seeds = F.array(*[F.lit(w) for w in unwanted])
-    kinds = written(kinds.select("host", "path_words", "pages", words.alias("words"),
-                                 F.coalesce(F.arrays_overlap("words", seeds), F.lit(False)).alias("bad")))
-    bad = F.when(F.col("bad"), F.col("pages")).otherwise(0)
-    terms = kinds.select(F.explode("words").alias("word"), "pages", bad.alias("in_bad")).groupBy("word").agg(
-        F.sum("in_bad").alias("bad"), F.sum(F.col("pages") - F.col("in_bad")).alias("good"))
-    terms = written(terms)
-    sums = terms.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("words")).first()
-    prior = kinds.agg(F.sum(bad).alias("bad"), F.sum("pages").alias("all")).first()
-    if not prior["bad"]:
-        scored = kinds.select("host", "path_words", F.lit(-1.0).alias("odds"))
-    else:
-        odds = F.ln((F.col("bad") + 1) / (sums["bad"] + sums["words"])) - F.ln((F.col("good") + 1) / (sums["good"] + sums["words"]))
-        start = math.log(prior["bad"] / max(prior["all"] - prior["bad"], 1))
-        scored = kinds.select("host", "path_words", F.explode_outer("words").alias("word")).join(
-            terms.select("word", odds.alias("odds")), "word", "left").groupBy("host", "path_words").agg(
-            (F.coalesce(F.sum("odds"), F.lit(0.0)) + start).alias("odds"))
-    scored = written(scored)
+    kinds = written(kinds.select("host", "path_words", "pages", words.alias("words")))
+    seeds = F.array(*[F.lit(w) for w in unwanted]).cast("array<string>")
+    seeded = F.arrays_overlap("words", seeds)
+    first = score_words(kinds, seeded, F.array_except("words", seeds))
+    found = (F.col("odds") > 0) | (seeded & (F.col("evidence") > -math.log(SEED_ODDS)))
+    examples = written(first.select(*kinds.columns, found.alias("found")))
+    scored = written(score_words(examples, F.col("found"), F.col("words")).select("host", "path_words", "odds"))
     judged = with_rule(keyed, rules).join(broadcast_bounded(scored), ["host", "path_words"], "left")
     model = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruling", model).alias("verdict"))
