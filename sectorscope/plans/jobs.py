@@ -241,4 +241,4 @@ def sector_report_document(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
     old = RS.report_read(read_table(spark, root, "report_versions"))
     rows = commit_and_read(spark, fresh_report(spark, root, as_of, old), f"{folder}/sector_rows")
     RS.write_document(spark, RS.report_document(rows, P.meta_json(report_meta(spark, root, as_of))), f"{folder}/document")
-    return rows.select("sector_id", canonical_json(RS.sector_json()).alias("document"))
+    return rows.select("sector_id", canonical_json(RS.sector_json(), doubles=True).alias("document"))

@@ -76,6 +76,17 @@ def test_changes_ignore_spelling_but_not_values(spark):
 def test_canonical_text_compares_values():
     assert canonical_text('{"b": 1.0, "a": [1e2]}') == canonical_text('{"a":[100],"b":1}')
     assert canonical_text("true") != canonical_text("1")
+    assert canonical_text("9007199254740993") != canonical_text("9007199254740992")
+
+
+def test_published_numbers_are_shortest_doubles():
+    written = {
+        "-1.0": "-1", "-0": "0", "0.0": "0", "1e20": "100000000000000000000", "1e21": "1e+21", "-12.5e22": "-1.25e+23",
+        "0.000001": "0.000001", "0.0000001": "1e-7", "0.00000123": "0.00000123", "1.5e-9": "1.5e-9", "9007199254740993": "9007199254740992",
+        "0.1000000000000000055": "0.1", "333333333.33333329": "333333333.3333333", "5e-324": "5e-324",
+    }
+    assert {n: canonical_text(n, doubles=True) for n in written} == written
+    assert canonical_text('{"b":[1e21,{"a":1.50}],"a":true}', doubles=True) == '{"a":true,"b":[1e+21,{"a":1.5}]}'
 
 
 def test_merges_commute_on_a_seeded_report(spark):

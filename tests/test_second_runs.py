@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,20 @@ def test_only_new_snapshots_are_loaded(spark, small, tmp_path, scratch):
     steps = loads.registry_current_upsert(spark, str(tmp_path), out=f"{scratch}/state")
     at_once = loads.registry_current_upsert(spark, small, out=f"{scratch}/at_once")
     assert sorted(map(str, steps.collect())) == sorted(map(str, at_once.collect()))
+
+
+def test_current_state_follows_a_corrected_snapshot(spark, tmp_path):
+    def load(rows, out):
+        est = spark.createDataFrame([(date(2026, m, 1), key, "0001", status, "6201501") for m, key, status in rows],
+                                    "data date, cnpj_basico string, cnpj_ordem string, situacao_cadastral string, cnae_fiscal_principal string")
+        est.write.mode("overwrite").parquet(str(tmp_path / "establishments.parquet"))
+        return sorted((r.cnpj_basico, r.last_seen.month, r.status, r.gone) for r in
+                      loads.registry_current_upsert(spark, str(tmp_path), out=str(tmp_path / out)).collect())
+
+    # Made-up companies: "a" and "c" were in the newest snapshot by mistake, and "b" had a wrong status there.
+    first, wrong = [(1, "a", "02"), (1, "b", "02")], [(2, "a", "02"), (2, "b", "08"), (2, "c", "02")]
+    assert load(first + wrong, "state") == [("a", 2, "02", False), ("b", 2, "08", False), ("c", 2, "02", False)]
+    right = [("a", 1, "02", True), ("b", 2, "02", False)]
+    assert load([*first, (2, "b", "02")], "state") == right == load([*first, (2, "b", "02")], "fresh")
+    # Older snapshots may leave the landing folder; what they say stays.
+    assert load([(2, "b", "02")], "state") == right
