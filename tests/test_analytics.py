@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from sectorscope.operators import articles as A
 from sectorscope.operators import counts as C
 from sectorscope.operators import labels as L
 from sectorscope.operators import learn as M
-from sectorscope.operators.analytics import connected_components, near_duplicate_pairs
+from sectorscope.operators.analytics import connected_components, near_duplicate_headlines, near_duplicate_pairs
 from sectorscope.plans import analytics, news, registry, text
 from sectorscope.sources.tables import read_table
 
@@ -152,6 +153,42 @@ def test_every_near_duplicate_headline_is_linked(spark, odd):
         assert {i for p in got for i in p} == {i for p in expect for i in p}
 
 
+def test_near_duplicate_groups_and_links_equal_those_of_all_pairs(spark, odd):
+    # Made-up headlines of 4 to 26 words with up to four words changed, in two weeks; some are too long for cores.
+    draw, rows = random.Random(3), []
+    for i in range(260):
+        own = [f"palavra{i % 7}x{j}" for j in range((4, 6, 9, 10, 15, 19, 23)[i % 7] + draw.randrange(2))]
+        for at in draw.sample(range(len(own)), draw.randrange(min(5, len(own)))):
+            own[at] = f"outra{draw.randrange(6)}" if draw.random() < 0.7 else ""
+        draw.shuffle(own)
+        rows.append((i, "saude", " ".join(own), f"202607{6 + draw.randrange(9):02d}T100000Z"))
+    for made in (articles(spark, rows), read_table(spark, odd, "news_articles")):
+        dedup = A.dedup_articles(made, "2026-07-20").cache()
+        weeks, expect = {}, {}
+        for r in dedup.collect():
+            tokens = frozenset(re.sub(r"[\W_]+", " ", r["title"].lower()).split())
+            if tokens:
+                weeks.setdefault((r["sector_id"], r["day"] - dt.timedelta(days=r["day"].weekday())), []).append((r["article_id"], r["title_key"], tokens))
+        for group in weeks.values():
+            near = {i: [(j, other) for j, other, t in group if 10 * len(s & t) >= 8 * len(s | t)] for i, _, s in group}
+            names = {i: i for i in near}
+            while any(names[j] < names[i] for i in near for j, _ in near[i]):
+                names = {i: min(names[j] for j, _ in near[i]) for i in near}
+            expect |= {i: (names[i], sum(other != k for _, other in near[i])) for i, k, _ in group}
+        got = [(r["article_id"], (r["group_id"], r["links"])) for r in near_duplicate_headlines(dedup).collect()]
+        assert len(got) == len(expect) and dict(got) == expect and any(n for _, n in expect.values())
+
+
+def test_headlines_on_one_pattern_are_grouped_without_their_pairs(spark):
+    # 30,000 made-up companies in one sentence: 450 million pairs are similar.
+    pattern = "Grupo {} anuncia fusão com rival do setor de clínicas populares"
+    rows = spark.range(30_000).select(
+        F.col("id").alias("article_id"), F.lit("saude").alias("sector_id"), F.format_string(pattern.replace("{}", "nome%d"), "id").alias("title"),
+        F.format_string("k%d", "id").alias("title_key"), F.lit("2026-07-06").cast("date").alias("day"))
+    got = near_duplicate_headlines(rows).groupBy("group_id", "links").count().collect()
+    assert [tuple(r) for r in got] == [(0, 29_999, 30_000)]
+
+
 def test_company_mentions_match_brute_force(spark, odd):
     got = {(r["article_id"], r["name"]) for r in text.company_mentions(spark, odd).collect()}
     norm = lambda s: " ".join(re.sub(r"[\W_]+", " ", s.lower()).split())
