@@ -12,6 +12,7 @@ them, and at any depth even pairs at the threshold meet in one with near certain
 * Nodes whose documents are then all in one component are done. In the others, the documents
   outside the largest component are compared with everyone, in blocks of bounded size. So a
   component of any size takes part without all its pairs, and none of its documents is left out.
+  Components that this links are one when larger nodes are looked at again.
 * Signatures only choose which pairs to look at. Every link is confirmed on the full sets. Blocks return
   the links that join components, never their pairs.
 """
@@ -39,7 +40,9 @@ FIRST_LEVEL = 3
 #: for a pair at 0.8 to be together in one of them with probability 0.99999, as on the first level.
 DEEPER_TREES = {4: 30, 5: 44, 6: 64, 7: 95, 8: 142}
 #: Documents of a node on either side of one block of comparisons.
-BLOCK = 256
+BLOCK = 1024
+#: Pairs whose signatures are compared at once.
+PAIRS = 1 << 14
 #: Trees in which a document must meet a central one to be compared with it first. Similar pairs meet in 6 or more
 #: on average; those that meet in fewer are found with all others.
 STAR_MEETINGS = 4
@@ -181,11 +184,13 @@ def _similar_looking(
             a, b = a[look], b[look]
             if not len(a):
                 continue
-            same = sketches[at][a] == sketches[at][b]
-            alike = same.sum(1)
-            look = alike >= (threshold - MARGIN) * len(_SEEDS)
-            for earlier in trees[:tree]:
-                look &= ~same[:, earlier].all(1)
+            own_sketches, alike, look = sketches[at], np.zeros(len(a), np.int64), np.zeros(len(a), bool)
+            for some in (slice(first, first + PAIRS) for first in range(0, len(a), PAIRS)):
+                same = own_sketches[a[some]] == own_sketches[b[some]]
+                alike[some] = same.sum(1)
+                look[some] = alike[some] >= (threshold - MARGIN) * len(_SEEDS)
+                for earlier in trees[:tree]:
+                    look[some] &= ~same[:, earlier].all(1)
             order = np.flatnonzero(look)
             order = order[np.argsort(-alike[order], kind="stable")]
             a, b = a[order], b[order]
@@ -213,7 +218,7 @@ def _similar_looking(
 
 
 def _links_within(group: pa.Table, threshold: float) -> pa.Table:
-    """Links between components that full sets confirm; pairs that earlier links have joined are left out."""
+    """Pairs of components with a link that full sets confirm; those that earlier links have joined are left out."""
     ids = group["doc_id"].to_pylist()
     sets = dict(zip(ids, (s.values.to_numpy() for s in group["shingles"]), strict=True))
     component = dict(zip(ids, group["component"].to_pylist(), strict=True))
@@ -233,14 +238,14 @@ def _links_within(group: pa.Table, threshold: float) -> pa.Table:
                 # Multiplied out, since 0.8 itself has no exact binary form.
                 if both >= (threshold - 1e-12) * (len(sets[x]) + len(sets[y]) - both):
                     joined[p] = q
-                    a.append(x)
-                    b.append(y)
+                    a.append(component[x])
+                    b.append(component[y])
     kind = group.schema.field("doc_id").type
     return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
 
 
 def _compared(blocks: DataFrame, texts: DataFrame, trees: list[list[int]], size: int, threshold: float) -> DataFrame:
-    """Confirmed links ``a, b`` between documents of the same block."""
+    """Components ``a, b`` with a confirmed link between documents of the same block."""
     kind = dict(texts.dtypes)["doc_id"]
     alike = written(blocks.mapInArrow(
         lambda it: _similar_looking(it, trees, threshold, GROUP_SHINGLES),
@@ -258,15 +263,17 @@ def _compared(blocks: DataFrame, texts: DataFrame, trees: list[list[int]], size:
 
 
 def _remaining_links(sets: DataFrame, components: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Links between different components, from comparing all documents that meet in a node."""
+    """Pairs of linked components, from comparing all documents that meet in a node.
+
+    The links of one level join components before the next, so what is joined already isn't compared again.
+    """
     # Half of each hash is enough to tell whether two are equal.
     sketch = F.transform("low", lambda x: (x.bitwiseAND(F.lit(0xFFFF)) - 0x8000).cast("short"))
-    placed = written(
+    docs = written(
         sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", "n_shingles", "low", sketch.alias("sketch"), F.coalesce("component", "doc_id").alias("component"))
     )
     found = None
-    docs = placed
     for level in range(FIRST_LEVEL, LEVELS + 1):
         trees = _trees(level)
         waiting = docs.select("doc_id", "component", F.posexplode(_nodes(trees)).alias("tree", "node"))
@@ -287,7 +294,7 @@ def _remaining_links(sets: DataFrame, components: DataFrame, texts: DataFrame, s
         own = F.when(F.col("is_main"), F.col("outer") + F.pmod(deal, "inner")).otherwise(F.pmod(deal, "outer")).cast("int")
         others = F.sequence(F.lit(0), F.col("outer") - 1 + F.when(F.col("is_main"), 0).otherwise(F.col("inner")))
         rows = rows.withColumn("own", own).withColumn("other", F.explode(others))
-        blocks = rows.join(placed.select("doc_id", "component", "n_shingles", "sketch"), "doc_id").groupBy(
+        blocks = rows.join(docs.select("doc_id", "component", "n_shingles", "sketch"), "doc_id").groupBy(
             "tree", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
         ).agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "own", "sketch")).alias("docs")).where(F.size("docs") > 1)
         links = _compared(blocks, texts, trees, size, threshold)
@@ -295,7 +302,11 @@ def _remaining_links(sets: DataFrame, components: DataFrame, texts: DataFrame, s
         crowded = written(nodes.where(F.col("outside") > BLOCK).select("node"))
         if level == LEVELS or crowded.isEmpty():
             break
-        docs = placed.join(written(waiting.join(crowded, "node").select("doc_id").distinct()), "doc_id")
+        joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("now"))
+        docs = written(
+            docs.join(waiting.join(crowded, "node").select("doc_id").distinct(), "doc_id").join(joined, "component", "left")
+            .withColumn("component", F.coalesce("now", "component")).drop("now")
+        )
     return found
 
 

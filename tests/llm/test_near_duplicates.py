@@ -48,6 +48,24 @@ def test_pairs_are_found_among_many_texts_on_one_template(table, monkeypatch):
     assert got == {i: i // 2 * 2 for i in range(400)}
 
 
+def test_texts_linked_on_one_level_are_one_component_on_the_next(table, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 8)
+    compare, levels = module._compared, []
+
+    def recorded(blocks, *rest):
+        links = compare(blocks, *rest)
+        here = {c for r in blocks.select("docs.component").collect() for c in r.component}
+        levels.append((here, [(r.a, r.b) for r in links.collect()]))
+        return links
+
+    monkeypatch.setattr(module, "_compared", recorded)
+    rows = [(i, f"{words(0, 100)} {words(1000 + i // 2 * 15, 15)} {words(10_000 + i * 14, 14)}") for i in range(200)]
+    near_duplicates(table(rows), shingle_words=1).collect()
+    assert len(levels) > 1 and levels[0][1]
+    for (_, links), (here, _) in zip(levels, levels[1:]):
+        assert not [link for link in links if here.issuperset(link)]
+
+
 def test_one_of_each_group_stays(table):
     rows = [(3, words(0, 40)), (2, words(0, 40)), (2, words(0, 40)), (5, None), (5, None), (6, ""), (None, words(0, 40)), (8, words(90, 9))]
     docs = table(rows)
