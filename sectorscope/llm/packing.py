@@ -42,8 +42,8 @@ def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     counts = np.zeros(1 << 17, np.int64)
     for batch in batches:
         for ids, width in zip(batch.column("ids"), batch.column("width"), strict=True):
-            seen = np.unique(np.frombuffer(ids.as_py(), f"<u{width.as_py()}"))
-            counts[seen] += 1
+            # A repeated index adds only once.
+            counts[np.frombuffer(ids.as_py(), f"<u{width.as_py()}")] += 1
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_pydict({"id": seen, "docs": counts[seen]})
 
