@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sectorscope.llm.hashing import mix
 from sectorscope.llm.tables import read_text_table, texts_of, written
 from sectorscope.llm.token_files import TOKEN_COLUMNS, encode_texts
-from sectorscope.llm.tokens import vocabulary
+from sectorscope.llm.tokens import vocabulary, worker_tokenizer
 
 SEQUENCE = 2048
 SHARD_TOKENS = 4_000_000
@@ -39,6 +39,8 @@ COMMON = 8
 
 
 def _documents_with_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # All texts are encoded by now, and a worker's tokenizer takes more memory than packing a shard.
+    worker_tokenizer.cache_clear()
     counts = np.zeros(1 << 17, np.int64)
     for batch in batches:
         for ids, width in zip(batch.column("ids"), batch.column("width"), strict=True):
@@ -143,9 +145,15 @@ class ShardIndex:
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray):
         sizes = np.array([len(t) for t in texts], np.int64)
-        doc = np.repeat(np.arange(len(texts)), sizes)
-        key, count = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + doc, return_counts=True)
-        term, self.doc = np.divmod(key, len(texts))
+        # A shard has millions of ids, so they are sorted in place, and positions are 32 bits wide.
+        key = np.concatenate(texts, dtype=np.int64)
+        key *= len(texts)
+        key += np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+        key.sort()
+        at = np.append(0, np.flatnonzero(key[1:] != key[:-1]) + 1)
+        count = np.diff(at, append=len(key)).astype(np.int32)
+        key = key[at]
+        term, self.doc = (key // len(texts)).astype(np.int32), (key % len(texts)).astype(np.int32)
         length = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
         self.weight = (rarity[term] * count * (K1 + 1) / (count + length[self.doc])).astype(np.float32)
         self.terms, self.first = np.unique(term, return_index=True)

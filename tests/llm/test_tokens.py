@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -9,9 +10,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sectorscope.llm import rans
-from sectorscope.llm.packing import SEQUENCE, ShardIndex, pack_documents, pack_shard
+from sectorscope.llm.packing import SEQUENCE, ShardIndex, _documents_with_term, pack_documents, pack_shard
 from sectorscope.llm.token_files import read_token_files, write_token_files
-from sectorscope.llm.tokens import PieceTokenizer, vocabulary
+from sectorscope.llm.tokens import PieceTokenizer, vocabulary, worker_tokenizer
 from tests.llm.conftest import WORD_VOCABULARY, words
 
 ODD = ["", None, "a  b\t\tc\r\nd", " <|endoftext|> x<|startoftext|>y", "é ́a Σ İ É. “x”.” ,…", "I'm 's don't x'sa", "a≮ b\x01 日本.a🎉", "w1-2_z"]
@@ -114,3 +115,23 @@ def test_no_shard_exceeds_its_limit(table):
         sizes[p.sequence_id >> 32] += p.length
     assert sum(sizes.values()) == sum(len(plain_ids(t, 1)) for _, t in rows)
     assert len(sizes) > 10 and max(sizes.values()) <= 5000
+
+
+def test_indexing_a_shard_takes_few_bytes_for_each_id():
+    random = np.random.default_rng(1)
+    texts = [(random.zipf(1.3, 500) % 50000).astype("<u2") for _ in range(2000)]
+    tracemalloc.start()
+    try:
+        ShardIndex(texts, np.ones(50000, np.float32))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * sum(len(t) for t in texts)
+
+
+def test_workers_keep_no_tokenizer_once_texts_are_encoded():
+    worker_tokenizer(vocabulary(WORD_VOCABULARY))
+    ids = pa.RecordBatch.from_pydict({"width": [2], "ids": [np.array([5, 5, 9], "<u2").tobytes()]})
+    counted = [b.to_pydict() for b in _documents_with_term(iter([ids]))]
+    assert counted == [{"id": [5, 9], "docs": [1, 1]}]
+    assert worker_tokenizer.cache_info().currsize == 0
