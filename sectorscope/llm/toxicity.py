@@ -55,25 +55,40 @@ def _terms(column: pa.Array, only: np.ndarray | None = None) -> Iterator[tuple[s
 
 @dataclass
 class Sample:
-    """Texts to learn from: their distinct terms (sorted), and each text's as places among them."""
+    """Texts to learn from: the terms (sorted) that may be typical of a category, and the texts that have them.
 
-    row: np.ndarray
-    code: np.ndarray
+    ``parts`` lists text and term (as its place in ``terms``) for some texts at a time. Counts go through one part after
+    the other, so that a fit needs little memory besides.
+    """
+
+    parts: list[tuple[np.ndarray, np.ndarray]]
     terms: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Sample:
-        parts = [(row + rows.start, term) for rows, row, term in _terms(texts)]
-        row = np.concatenate([*(p[0] for p in parts), np.zeros(0, np.int64)])
-        term = np.concatenate([*(p[1] for p in parts), np.zeros(0, np.uint64)])
-        terms, code, count = np.unique(term, return_inverse=True, return_counts=True)
-        frequent = count >= MIN_TEXTS
-        own = frequent[code]
-        return cls(row[own], (np.cumsum(frequent) - 1)[code[own]], terms[frequent])
+    def of(cls, texts: pa.Array, marked: np.ndarray) -> Sample:
+        """``marked`` are the texts of any category; a term that few of them have is typical of none."""
+        found = [np.zeros(0, np.uint64), *(term for _, _, term in _terms(texts.filter(pa.array(marked))))]
+        terms, count = np.unique(np.concatenate(found), return_counts=True)
+        terms = terms[count >= MIN_TEXTS]
+        return cls([((row + rows.start).astype(np.int32), np.searchsorted(terms, term).astype(np.int32))
+                    for rows, row, term in _terms(texts, terms)], terms)
+
+    def count(self, texts: np.ndarray) -> np.ndarray:
+        """How many of ``texts`` (0 or 1 for each) have each term."""
+        total = np.zeros(len(self.terms))
+        for row, code in self.parts:
+            total += np.bincount(code, texts[row], len(total))
+        return total
+
+    def having(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and place of each ``wanted`` term (true or false for each)."""
+        none = np.zeros(0, np.int32)
+        own = [(none, none), *((row[use], code[use]) for row, code in self.parts for use in [wanted[code]])]
+        return np.concatenate([row for row, _ in own]), np.concatenate([code for _, code in own])
 
     def of_terms(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = np.isin(self.terms, terms)[self.code]
-        return self.row[own], self.terms[self.code[own]]
+        row, code = self.having(np.isin(self.terms, terms))
+        return row, self.terms[code]
 
 
 @dataclass
@@ -85,16 +100,15 @@ class Link:
 
     @classmethod
     def fit(cls, sample: Sample, labels: np.ndarray, earlier: np.ndarray, train: np.ndarray) -> Link:
-        use = train[sample.row]
-        row, code, width = sample.row[use], sample.code[use], len(sample.terms)
-        marked = np.bincount(code, labels[row], width)
-        others = np.bincount(code, minlength=width) - marked
         positives = labels[train].sum()
+        marked = sample.count(labels * train)
+        others = sample.count(train.astype(np.float64)) - marked
         ratio = (marked + 0.5) / (positives + 1) / ((others + 0.5) / (train.sum() - positives + 1))
         typical = (marked >= MIN_TEXTS) & (ratio >= MIN_RATIO)
-        own, column, place = typical[code], np.cumsum(typical) - 1, np.cumsum(train) - 1
+        row, code = sample.having(typical)
+        use, column, place = train[row], np.cumsum(typical) - 1, np.cumsum(train) - 1
         shape = int(train.sum()), int(typical.sum())
-        weights = fit_logistic(place[row[own]], column[code[own]], shape, labels[train], earlier[train])
+        weights = fit_logistic(place[row[use]], column[code[use]], shape, labels[train], earlier[train])
         return cls(sample.terms[typical], weights)
 
     def score(self, row: np.ndarray, term: np.ndarray, earlier: np.ndarray) -> np.ndarray:
@@ -143,8 +157,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
     drawn = known.where(marked).orderBy(*by_hash).limit(MARKED).union(known.where(~marked).orderBy(*by_hash).limit(UNMARKED))
     drawn = docs.sparkSession.createDataFrame(drawn.toArrow().to_pandas(), drawn.schema)
     sample = texts_of(docs).join(F.broadcast(drawn), "doc_id").orderBy(*by_hash).toArrow()
-    texts = Sample.of(sample["text"].combine_chunks())
     target = np.column_stack([sample[c].to_numpy() for c in categories])
+    texts = Sample.of(sample["text"].combine_chunks(), (target > 0).any(axis=1))
     names = list(categories)
     if len(names) == 1:
         names, target = ["severe", *names], np.column_stack([severe_texts(texts, target[:, 0]), target])

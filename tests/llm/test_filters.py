@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from sectorscope.llm.benchmark_leaks import LeakFinder, benchmark_leaks, without
 from sectorscope.llm.fingerprints import fingerprint, fingerprint_documents, likeness, spot_signatures
 from sectorscope.llm.quality import GOOD, class_prior, score_quality
 from sectorscope.llm.shards import shard_documents
-from sectorscope.llm.toxicity import toxic_documents, without_toxic
+from sectorscope.llm.toxicity import toxic_documents, train_toxicity, without_toxic
 from sectorscope.llm.urls import judge_urls, split_name
 from tests.llm.conftest import words
 
@@ -52,6 +53,21 @@ def test_toxic_texts_go_and_others_stay(table, spark):
     assert left.columns == docs.columns and left.count() == len(rows) - len(toxic)
 
 
+def test_learning_toxic_terms_takes_little_memory(table, spark):
+    # Made-up words and insults.
+    rows = [(i, words(i * 37 % 3000, 300) + " " + words(10000 + i * 60, 60) + " blarga zorkin" * (i % 4 == 0)) for i in range(4000)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(4000)], "doc_id long, toxic int")
+    docs = table(rows)
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    try:
+        chain = train_toxicity(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1] - before
+    finally:
+        tracemalloc.stop()
+    assert len(chain["toxic"].terms) and peak < 8 * sum(len(text) for _, text in rows)
+
+
 def test_quality_parts_prose_from_junk(table, spark):
     random.seed(4)
     prose = [" ".join("".join(random.choices("aeionrst", k=random.randint(2, 9))) for _ in range(random.randint(20, 200))) + "." for _ in range(300)]
